@@ -1,0 +1,40 @@
+"""Plain SQL statements of what several queries return, for cross-checking.
+
+Each ``sql/*.sql`` file states one query's result over the landed tables
+(registered as views under their table names) in portable SQL, assuming the
+input parses; tests run it on an independent SQL engine and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
+    return resources.files("groupsort.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
+# Which statement states each query's result.
+STATEMENTS = {
+    "job_int_key": "int_key_sorted_values",
+    "job_string_key": "string_key_sorted_values",
+    "job_monthly_temperatures": "monthly_sorted_temperatures",
+    "ingest_int_pairs": "int_pair_records",
+    "ingest_string_pairs": "string_pair_records",
+    "ingest_temperatures": "temperature_records",
+    "filter_blank_lines": "non_blank_pair_lines",
+    "fill_missing_values": "key_only_lines",
+    "label_year_month": "year_month_labels",
+    "sort_by_int_keys": "int_pair_ranks",
+    "sort_by_string_key": "string_key_ranks",
+    "secondary_sort": "month_temperature_ranks",
+    "group_sorted_values": "int_key_value_arrays",
+    "preflight_counts": "line_table_counts",
+    "validate_inbox_lines": "inbox_line_validity",
+    "quarantine_inbox_lines": "rejected_inbox_lines",
+    "inbox_sorted_values": "inbox_groups",
+    "name_output_folders": "run_output_folders",
+    "upsert_sorted_values": "kept_int_key_values",
+    "stream_inbox_sorted_values": "inbox_groups",
+}

@@ -1,0 +1,56 @@
+"""An append-only keyed table: each write adds a version, the newest row per key wins.
+
+Incremental jobs never delete or overwrite files in the folder they are
+given.  Each merge appends the rows it recomputed under ``version=<n>``;
+readers keep, per key, the row of the highest version.  Rerunning a merge
+only appends an identical version, so the current table stays the same.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSION = "version"
+
+
+def next_version() -> int:
+    """A version number that grows with every write from this process."""
+    global _last
+    v = max(time.time_ns(), _last + 1)
+    _last = v
+    return v
+
+
+_last = 0
+
+
+def append_version(df: DataFrame, root: str) -> int:
+    """Append ``df`` as a new version under ``root``; returns the version written."""
+    v = next_version()
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={v}")
+    return v
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet folder, or an empty DataFrame of ``schema`` before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def current_rows(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The newest row of every key across all versions under ``root``."""
+    with_version = StructType(list(schema.fields)).add(VERSION, "long")
+    rows = read_or_empty(spark, root, with_version)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
