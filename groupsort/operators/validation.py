@@ -88,12 +88,13 @@ def quarantine_inbox_lines(inbox: DataFrame) -> DataFrame:
     return lines.where(~valid_for_job()).select("line_id", "job", "path", "line", "first_received_at")
 
 
-def inbox_records(checked: DataFrame) -> DataFrame:
+def inbox_records(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``(job, key STRING, value INT)`` of the valid, non-blank lines.
 
     ``key`` is the integer key in plain decimal for 'int', token 1 verbatim for
     'string', and the unpadded year-month for 'temp'.  ``checked`` holds
-    :func:`with_parsed_parts` columns and a ``valid`` flag.
+    :func:`with_parsed_parts` columns and a ``valid`` flag; ``keep`` names
+    columns carried through, such as ``line_id``.
     """
     job = F.col("job")
     ok = F.col("valid") & ((job == TEMP_JOB) | (F.col("_ntok") > 0))
@@ -105,7 +106,7 @@ def inbox_records(checked: DataFrame) -> DataFrame:
     value = F.when(job == TEMP_JOB, F.col("_temp")).otherwise(
         strict_int(F.coalesce(F.col("_tok2"), F.lit("0")))
     )
-    return checked.where(ok).select("job", key.alias("key"), value.alias("value"))
+    return checked.where(ok).select(*(keep or []), "job", key.alias("key"), value.alias("value"))
 
 
 def preflight_counts_of(lines: DataFrame, table_name: str, kind: str) -> DataFrame:

@@ -12,9 +12,10 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(path, line)``: one record per line of every text file under ``path``.
 
     Spark's line reader ends a line at LF, CR or CRLF and splits large files
-    into parallel ranges.  ``path`` is the file each line came from.
+    into parallel ranges.  Files in nested folders are read too.  ``path`` is
+    the file each line came from.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
     )
 

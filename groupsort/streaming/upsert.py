@@ -15,6 +15,7 @@ merging a day again leaves it unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
@@ -90,19 +91,21 @@ def merge_day(spark: SparkSession, landed: DataFrame, state_root: str,
     stored lines to the folders those keys live in.
     """
     root = state_root.rstrip("/")
-    new = valid_int_lines(landed, buckets)
-    new.write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
-    touched = new.select("key", "bucket").distinct()
-    touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-    if not touched_buckets:
-        return 0
-    stored = read_or_empty(spark, f"{root}/lines", LINES_SCHEMA)
-    candidates = stored.where(F.col("bucket").isin(touched_buckets)).join(
-        touched.select("key"), "key", "left_semi"
-    )
-    rows = recompute_keys(candidates)
-    append_version(rows, f"{root}/kept")
-    return len(touched_buckets)
+    new = valid_int_lines(landed, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new.write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
+        touched = new.select("key", "bucket").distinct()
+        touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
+        if not touched_buckets:
+            return 0
+        stored = read_or_empty(spark, f"{root}/lines", LINES_SCHEMA)
+        candidates = stored.where(F.col("bucket").isin(touched_buckets)).join(
+            touched.select("key"), "key", "left_semi"
+        )
+        append_version(recompute_keys(candidates), f"{root}/kept")
+        return len(touched_buckets)
+    finally:
+        new.unpersist()
 
 
 def kept_table(spark: SparkSession, state_root: str) -> DataFrame:
