@@ -12,7 +12,8 @@ The plan pre-aggregates before it shuffles whole groups:
 
 ``collect_list`` alone promises no order after a shuffle, so the sort happens
 in the aggregate, on the runs, never on an earlier ``orderBy``.  NULL values
-are skipped, so a group lists only its values.
+are skipped when the runs are expanded (not by a filter, which Catalyst would
+push into the parsing step), so a group lists only its values.
 """
 
 from __future__ import annotations
@@ -30,28 +31,31 @@ def _names(keys: str | Sequence[str]) -> list[str]:
 def value_runs(records: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
     """``(keys..., runs ARRAY<STRUCT<v, n>>, n_values BIGINT)``, runs sorted by value."""
     key_cols = _names(keys)
-    counted = (
-        records.where(F.col(value).isNotNull())
-        .groupBy(*key_cols, value)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counted = records.groupBy(*key_cols, value).agg(F.count(F.lit(1)).alias("n"))
+    v = F.col(value)
     return counted.groupBy(*key_cols).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("n")))).alias("runs"),
-        F.sum("n").alias("n_values"),
+        F.sort_array(F.collect_list(F.struct(v.alias("v"), F.col("n")))).alias("runs"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("n"))), F.lit(0)).alias("n_values"),
     )
 
 
+def _present(runs: Column | str) -> Column:
+    r = F.col(runs) if isinstance(runs, str) else runs
+    return F.filter(r, lambda x: x["v"].isNotNull())
+
+
 def expand_runs(runs: Column | str) -> Column:
     """Every value of the runs, in order, each repeated as often as it occurred."""
-    r = F.col(runs) if isinstance(runs, str) else runs
-    return F.flatten(F.transform(r, lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+    return F.flatten(F.transform(_present(runs), lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
 
 
 def join_runs(runs: Column | str) -> Column:
     """The values of the runs as ``v1,v2,...`` in plain decimal, no spaces."""
-    r = F.col(runs) if isinstance(runs, str) else runs
     return F.array_join(
-        F.transform(r, lambda x: F.array_join(F.array_repeat(x["v"].cast("string"), x["n"].cast("int")), ",")),
+        F.transform(
+            _present(runs),
+            lambda x: F.array_join(F.array_repeat(x["v"].cast("string"), x["n"].cast("int")), ","),
+        ),
         ",",
     )
 

@@ -1,8 +1,9 @@
 """Turn raw landed lines into typed records.
 
 Each ingest keeps one row per non-blank input line and fails the whole job on
-the first malformed line, quoting its id and text.  The check is a filter, so
-it cannot be pruned away when a later step does not read every parsed column.
+the first malformed line, quoting its id and text.  Every parsed column
+carries the whole line's check (see :func:`checked`), so the check cannot be
+pruned away when a later step reads only some of the columns.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groupsort.operators.selection import keep_where
 from groupsort.functions.parsing import has_token, month_part, strict_int, tab_fields, tokens
 
 
@@ -24,14 +26,22 @@ def line_reference(df: DataFrame) -> Column:
     return F.format_string("line %s: %s", where, F.col("line"))
 
 
-def fail_unless(df: DataFrame, ok: Column, what: str) -> DataFrame:
-    """Keep ``df`` as it is, but raise as soon as a row has ``ok`` false or NULL.
+def malformed(df: DataFrame, what: str) -> Column:
+    """The error raised for a malformed line of ``df``, naming the line."""
+    return F.raise_error(F.concat(F.lit(f"{what}: malformed "), line_reference(df)))
 
-    The message is only built for the failing row: ``otherwise`` is evaluated
-    lazily, so valid rows pay for the test alone.
+
+def checked(value: Column, ok: Column, error: Column) -> Column:
+    """``value`` when ``ok`` holds; otherwise evaluating the row raises ``error``.
+
+    Every output column carries the line's whole check, so the check runs
+    whichever columns a later step keeps, and it sits in the projection
+    itself: Catalyst cannot push it below the tokenizing step as it would a
+    filter, which would evaluate the tokenizer again inside the filter.
+    Common parts of the checks are evaluated once per row.  The error text is
+    only built for a failing row.
     """
-    message = F.concat(F.lit(f"{what}: malformed "), line_reference(df))
-    return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
+    return F.when(ok, value).otherwise(error)
 
 
 def _ref_columns(df: DataFrame) -> list[str]:
@@ -51,9 +61,14 @@ def filter_blank_lines(lines: DataFrame) -> DataFrame:
 
 
 def _first_two_tokens(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with their first two tokens (the second may be NULL).
+
+    The blank test is a cheap character search; the full tokenizer then runs
+    once per remaining line.
+    """
     refs = _ref_columns(lines)
-    toks = lines.select(*refs, "line", tokens("line").alias("tokens"))
-    return toks.where(F.size("tokens") > 0).select(
+    toks = lines.where(has_token("line")).select(*refs, "line", tokens("line").alias("tokens"))
+    return toks.select(
         *refs, "line",
         F.get(F.col("tokens"), 0).alias("key_token"),
         F.get(F.col("tokens"), 1).alias("value_token"),
@@ -67,14 +82,15 @@ def ingest_int_pairs(lines: DataFrame) -> DataFrame:
     A key or value that is not a strict 32-bit integer fails the job.
     """
     toks = _first_two_tokens(lines)
-    parsed = toks.select(
-        *_ref_columns(toks), "line",
-        strict_int("key_token").alias("key"),
-        strict_int(F.coalesce(F.col("value_token"), F.lit("0"))).alias("value"),
+    key = strict_int("key_token")
+    value = strict_int(F.coalesce(F.col("value_token"), F.lit("0")))
+    ok = key.isNotNull() & value.isNotNull()
+    error = malformed(toks, "integer-pair ingest")
+    return toks.select(
+        *_id_columns(lines),
+        checked(key, ok, error).alias("key"),
+        checked(value, ok, error).alias("value"),
     )
-    checked = fail_unless(parsed, F.col("key").isNotNull() & F.col("value").isNotNull(),
-                          "integer-pair ingest")
-    return checked.select(*_id_columns(lines), "key", "value")
 
 
 def ingest_string_pairs(lines: DataFrame) -> DataFrame:
@@ -84,13 +100,14 @@ def ingest_string_pairs(lines: DataFrame) -> DataFrame:
     ``09`` and ``9``, ``b`` and ``B``, ``null`` and ``\\N`` are ordinary keys.
     """
     toks = _first_two_tokens(lines)
-    parsed = toks.select(
-        *_ref_columns(toks), "line",
-        F.col("key_token").alias("key"),
-        strict_int(F.coalesce(F.col("value_token"), F.lit("0"))).alias("value"),
+    value = strict_int(F.coalesce(F.col("value_token"), F.lit("0")))
+    ok = value.isNotNull()
+    error = malformed(toks, "string-pair ingest")
+    return toks.select(
+        *_id_columns(lines),
+        checked(F.col("key_token"), ok, error).alias("key"),
+        checked(value, ok, error).alias("value"),
     )
-    checked = fail_unless(parsed, F.col("value").isNotNull(), "string-pair ingest")
-    return checked.select(*_id_columns(lines), "key", "value")
 
 
 def temperature_fields(line: Column | str = "line") -> tuple[Column, Column, Column]:
@@ -113,14 +130,18 @@ def ingest_temperatures(lines: DataFrame) -> DataFrame:
     empty or padded field, or any other malformed part fails the job, while
     month 13 stays month 13.
     """
-    year, month, temp = temperature_fields("line")
-    parsed = lines.select(
-        *_ref_columns(lines), "line",
-        year.alias("year"), month.alias("month"), temp.alias("temp"),
+    fields = lines.select(*_ref_columns(lines), "line", tab_fields("line").alias("fields"))
+    year = strict_int(F.get(F.col("fields"), 0))
+    month = strict_int(month_part(F.get(F.col("fields"), 1)))
+    temp = strict_int(F.get(F.col("fields"), 2))
+    ok = year.isNotNull() & month.isNotNull() & temp.isNotNull()
+    error = malformed(fields, "temperature ingest")
+    return fields.select(
+        *_id_columns(lines),
+        checked(year, ok, error).alias("year"),
+        checked(month, ok, error).alias("month"),
+        checked(temp, ok, error).alias("temp"),
     )
-    ok = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("temp").isNotNull()
-    checked = fail_unless(parsed, ok, "temperature ingest")
-    return checked.select(*_id_columns(lines), "year", "month", "temp")
 
 
 def fill_missing_values(lines: DataFrame) -> DataFrame:
@@ -131,7 +152,8 @@ def fill_missing_values(lines: DataFrame) -> DataFrame:
     token is never replaced, even when it is malformed.
     """
     ids = _id_columns(lines)
-    toks = lines.select(*ids, tokens("line").alias("tokens"))
-    return toks.where(F.size("tokens") == 1).select(
-        *ids, F.get(F.col("tokens"), 0).alias("key"), F.lit(0).cast("int").alias("value")
+    toks = lines.where(has_token("line")).select(*ids, tokens("line").alias("tokens"))
+    return keep_where(
+        toks, F.size("tokens") == 1,
+        *ids, F.get(F.col("tokens"), 0).alias("key"), F.lit(0).cast("int").alias("value"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from groupsort.functions.formatting import year_month_label
 from groupsort.functions.parsing import strict_int, tokens
 from groupsort.operators.ingest import temperature_fields
+from groupsort.operators.selection import keep_where
 
 # Job names used in the inbox's routing column.
 INT_JOB = "int"
@@ -23,16 +24,13 @@ JOBS = (INT_JOB, STRING_JOB, TEMP_JOB)
 def distinct_landed_lines(inbox: DataFrame) -> DataFrame:
     """One row per ``line_id``: redelivered copies count once.
 
-    Copies hold the same job, path and line; the earliest copy is kept and
-    ``first_received_at`` is its arrival time.  Partial aggregation drops most copies
-    before the shuffle.
+    Copies hold the same job, path and line, so grouping on them with the id
+    keeps one row per line, with ``first_received_at`` the earliest arrival.
+    Only fixed-width aggregation buffers are used, so this plans as a hash
+    aggregate with map-side partial aggregation, not a sort.
     """
-    earliest = inbox.groupBy("line_id").agg(
-        F.min_by(F.struct("job", "path", "line"), "received_at").alias("_copy"),
-        F.min("received_at").alias("first_received_at"),
-    )
-    return earliest.select(
-        "line_id", "_copy.job", "_copy.path", "_copy.line", "first_received_at"
+    return inbox.groupBy("line_id", "job", "path", "line").agg(
+        F.min("received_at").alias("first_received_at")
     )
 
 
@@ -85,7 +83,7 @@ def validate_inbox_lines(inbox: DataFrame) -> DataFrame:
 def quarantine_inbox_lines(inbox: DataFrame) -> DataFrame:
     """The distinct landed lines their job would reject, unchanged, with first arrival."""
     lines = with_parsed_parts(distinct_landed_lines(inbox))
-    return lines.where(~valid_for_job()).select("line_id", "job", "path", "line", "first_received_at")
+    return keep_where(lines, ~valid_for_job(), "line_id", "job", "path", "line", "first_received_at")
 
 
 def inbox_records(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -106,7 +104,7 @@ def inbox_records(checked: DataFrame, keep: list[str] | None = None) -> DataFram
     value = F.when(job == TEMP_JOB, F.col("_temp")).otherwise(
         strict_int(F.coalesce(F.col("_tok2"), F.lit("0")))
     )
-    return checked.where(ok).select(*(keep or []), "job", key.alias("key"), value.alias("value"))
+    return keep_where(checked, ok, *(keep or []), "job", key.alias("key"), value.alias("value"))
 
 
 def preflight_counts_of(lines: DataFrame, table_name: str, kind: str) -> DataFrame:

@@ -19,6 +19,7 @@ from groupsort.operators.validation import (
 )
 from groupsort.sources.storage import stable
 from groupsort.sources.text import key_value_lines
+from groupsort.operators.selection import keep_where
 
 
 def checked_inbox(inbox: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def run_inbox_jobs(inbox: DataFrame, output_root: str) -> dict[str, str]:
     root = output_root.rstrip("/")
     checked = stable(checked_inbox(inbox))
     quarantine = f"{root}/quarantine"
-    checked.where(~F.col("valid")).select(
-        "line_id", "job", "line", "path", "first_received_at"
+    keep_where(
+        checked, ~F.col("valid"), "line_id", "job", "line", "path", "first_received_at"
     ).write.mode("errorifexists").parquet(quarantine)
     groups = f"{root}/groups"
     grouped = sorted_values_by_job(checked)

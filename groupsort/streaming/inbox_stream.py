@@ -37,6 +37,7 @@ from groupsort.operators.grouping import group_sorted_concat
 from groupsort.operators.validation import inbox_records
 from groupsort.plans.inbox import checked_inbox
 from groupsort.sources.versioned import append_version, current_rows, read_or_empty
+from groupsort.operators.selection import keep_where
 
 DEFAULT_BUCKETS = 64
 
@@ -75,8 +76,8 @@ def merge_inbox_batch(batch: DataFrame, state_root: str, batch_id: int = 0,
     root = state_root.rstrip("/")
     checked = checked_inbox(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checked.where(~F.col("valid")).select(
-            "line_id", "job", "line", "path", "first_received_at"
+        keep_where(
+            checked, ~F.col("valid"), "line_id", "job", "line", "path", "first_received_at"
         ).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{root}/quarantine")
         recs = inbox_records(checked, keep=["line_id"]).withColumn(
             "bucket", F.pmod(F.hash("job", "key"), F.lit(buckets))
@@ -90,9 +91,7 @@ def merge_inbox_batch(batch: DataFrame, state_root: str, batch_id: int = 0,
         candidates = stored.where(F.col("bucket").isin(touched_buckets)).join(
             touched.select("job", "key"), ["job", "key"], "left_semi"
         )
-        once = candidates.groupBy("line_id").agg(
-            F.min_by(F.struct("job", "key", "value"), "bucket").alias("_r")
-        ).select("_r.*")
+        once = candidates.select("line_id", "job", "key", "value").distinct()
         append_version(group_sorted_concat(once, ["job", "key"], "value"), f"{root}/groups")
     finally:
         checked.unpersist()
@@ -131,7 +130,6 @@ def stream_groups(spark: SparkSession, state_root: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
     """The quarantined lines so far, each ``line_id`` once with its earliest arrival."""
     rows = read_or_empty(spark, f"{state_root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
-    return rows.groupBy("line_id").agg(
-        F.min_by(F.struct("job", "line", "path"), "first_received_at").alias("_q"),
-        F.min("first_received_at").alias("first_received_at"),
-    ).select("line_id", "_q.job", "_q.line", "_q.path", "first_received_at")
+    return rows.groupBy("line_id", "job", "line", "path").agg(
+        F.min("first_received_at").alias("first_received_at")
+    )

@@ -25,6 +25,7 @@ from groupsort.operators.validation import INT_JOB, int_line_ok, with_parsed_par
 from groupsort.functions.parsing import strict_int
 from groupsort.sources.storage import scratch_folder
 from groupsort.sources.versioned import append_version, current_rows, read_or_empty
+from groupsort.operators.selection import keep_where
 
 DEFAULT_BUCKETS = 64
 _MICROS_PER_DAY = 86_400_000_000
@@ -55,14 +56,12 @@ def valid_int_lines(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFr
     Copies within the batch count once, on the day of their earliest arrival.
     """
     rows = landed.where(F.col("job") == INT_JOB)
-    earliest = rows.groupBy("line_id").agg(
-        F.min_by(F.col("line"), F.col("received_at")).alias("line"),
-        F.min("received_at").alias("received_at"),
-    )
+    earliest = rows.groupBy("line_id", "line").agg(F.min("received_at").alias("received_at"))
     parts = with_parsed_parts(earliest)
     ok = int_line_ok(F.col("_tok1"), F.col("_tok2"), F.col("_ntok")) & (F.col("_ntok") > 0)
     key = strict_int("_tok1")
-    return parts.where(ok).select(
+    return keep_where(
+        parts, ok,
         "line_id",
         key.alias("key"),
         strict_int(F.coalesce(F.col("_tok2"), F.lit("0"))).alias("value"),
@@ -73,9 +72,7 @@ def valid_int_lines(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFr
 
 def recompute_keys(lines: DataFrame) -> DataFrame:
     """``(key, sorted_values, last_day)`` from stored lines, each line_id once on its first day."""
-    once = lines.groupBy("line_id").agg(
-        F.min_by(F.struct("key", "value"), "day").alias("_l"), F.min("day").alias("day")
-    ).select("line_id", "_l.key", "_l.value", "day")
+    once = lines.groupBy("line_id", "key", "value").agg(F.min("day").alias("day"))
     runs = value_runs(once, "key", "value")
     last = once.groupBy("key").agg(F.max("day").alias("last_day"))
     return runs.join(last, "key").select("key", join_runs("runs").alias("sorted_values"), "last_day")
