@@ -15,12 +15,14 @@ from groupsort.functions.formatting import year_month_label
 from groupsort.operators import grouping, ingest, ordering, validation
 from groupsort.plans import inbox as inbox_plan
 from groupsort.plans import jobs, runs
-from groupsort.sources.tables import read_lines, read_table
+from groupsort.sources.tables import read_lines, read_table, spread_small_scan
 from groupsort.streaming.upsert import upsert_all_days
 
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "inbox_lines", "line_id", "job", "path", "line", "received_at")
+    return spread_small_scan(
+        read_table(spark, folder, "inbox_lines", "line_id", "job", "path", "line", "received_at")
+    )
 
 
 def job_int_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,23 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than there are cores.
+
+    A Parquet file with one row group is read by one task, which would parse
+    every line on one core.  Only such small inputs are redistributed; a large
+    input already comes in many splits and is left as it is, so no raw line
+    is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``(line_id, line)`` of one of the landed line tables."""
-    return read_table(spark, folder, name, "line_id", "line")
+    return spread_small_scan(read_table(spark, folder, name, "line_id", "line"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
