@@ -94,6 +94,18 @@ def group_sorted_values(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.group_sorted_values(pairs, "key", "value")
 
 
+def group_sorted_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (year, month) with the ascending array of all its temperatures and their count."""
+    readings = ingest.ingest_temperatures(read_lines(spark, folder, "reading_lines"))
+    return grouping.group_sorted_values(readings, ["year", "month"], "temp")
+
+
+def group_sorted_string_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each verbatim text key with the ascending array of all its values and their count."""
+    pairs = ingest.ingest_string_pairs(read_lines(spark, folder, "token_lines"))
+    return grouping.group_sorted_values(pairs, "key", "value")
+
+
 def preflight_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Line, blank, key-only and bad-line counts of the three line tables."""
     return validation.preflight_counts(

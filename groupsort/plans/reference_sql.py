@@ -30,6 +30,8 @@ STATEMENTS = {
     "sort_by_string_key": "string_key_ranks",
     "secondary_sort": "month_temperature_ranks",
     "group_sorted_values": "int_key_value_arrays",
+    "group_sorted_temperatures": "monthly_temperature_arrays",
+    "group_sorted_string_values": "string_key_value_arrays",
     "preflight_counts": "line_table_counts",
     "validate_inbox_lines": "inbox_line_validity",
     "quarantine_inbox_lines": "rejected_inbox_lines",
