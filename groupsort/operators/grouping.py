@@ -28,15 +28,32 @@ def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def value_runs(records: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
-    """``(keys..., runs ARRAY<STRUCT<v, n>>, n_values BIGINT)``, runs sorted by value."""
+def value_runs(records: DataFrame, keys: str | Sequence[str], value: str,
+               order: Sequence[Column] | None = None) -> DataFrame:
+    """``(keys..., runs ARRAY<STRUCT<v, n>>, n_values BIGINT)``, runs sorted by value.
+
+    With ``order`` (expressions of the keys), the groups come out in that
+    order: the value counts are range-partitioned on it, which also clusters
+    each key in one partition, so the grouping needs no further exchange and
+    a sort inside each partition completes a total order.  The range
+    boundaries are sampled from the compact counts, never from the built
+    value lists.
+    """
     key_cols = _names(keys)
     counted = records.groupBy(*key_cols, value).agg(F.count(F.lit(1)).alias("n"))
     v = F.col(value)
-    return counted.groupBy(*key_cols).agg(
+    group_by: list[Column | str] = list(key_cols)
+    if order is not None:
+        sort_cols = [o.alias(f"_order{i}") for i, o in enumerate(order)]
+        counted = counted.select("*", *sort_cols).repartitionByRange(*[f"_order{i}" for i in range(len(order))])
+        group_by = [f"_order{i}" for i in range(len(order))] + key_cols
+    grouped = counted.groupBy(*group_by).agg(
         F.sort_array(F.collect_list(F.struct(v.alias("v"), F.col("n")))).alias("runs"),
         F.coalesce(F.sum(F.when(v.isNotNull(), F.col("n"))), F.lit(0)).alias("n_values"),
     )
+    if order is not None:
+        grouped = grouped.sortWithinPartitions(*[f"_order{i}" for i in range(len(order))])
+    return grouped.select(*key_cols, "runs", "n_values")
 
 
 def _present(runs: Column | str) -> Column:
@@ -68,7 +85,13 @@ def group_sorted_values(records: DataFrame, keys: str | Sequence[str], value: st
     )
 
 
-def group_sorted_concat(records: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
-    """``(keys..., sorted_values STRING)``: each group's values ascending, joined by ','."""
+def group_sorted_concat(records: DataFrame, keys: str | Sequence[str], value: str,
+                        order: Sequence[Column] | None = None) -> DataFrame:
+    """``(keys..., sorted_values STRING)``: each group's values ascending, joined by ','.
+
+    ``order`` asks for the groups in that key order (see :func:`value_runs`).
+    """
     key_cols = _names(keys)
-    return value_runs(records, key_cols, value).select(*key_cols, join_runs("runs").alias("sorted_values"))
+    return value_runs(records, key_cols, value, order).select(
+        *key_cols, join_runs("runs").alias("sorted_values")
+    )

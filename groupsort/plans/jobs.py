@@ -1,19 +1,21 @@
 """The three ordered-grouping jobs, from raw lines to ordered ``key, sorted_values`` rows.
 
-Each job is ingest, then grouping with sorted values, then a total order on
-the key.  The physical plan is a text or Parquet scan with the parsing fused
-in, two hash exchanges for the pre-aggregated grouping, and one range
-exchange on the (much smaller) per-key result.
+Each job is ingest, then grouping with sorted values in key order.  The
+physical plan is a text or Parquet scan with the parsing fused in, a hash
+exchange of the partial ``(key, value)`` counts, and one range exchange of
+those counts on the key, after which each partition builds its keys' value
+lists and sorts its keys locally: part files read in name order ascend.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groupsort.functions.formatting import year_month_label
+from pyspark.sql import functions as F
+
+from groupsort.functions.formatting import utf16_sort_key, year_month_label
 from groupsort.operators.grouping import group_sorted_concat
 from groupsort.operators.ingest import ingest_int_pairs, ingest_string_pairs, ingest_temperatures
-from groupsort.operators.ordering import order_by_key
 from groupsort.sources.text import scan_text_lines, write_to_run_folder
 
 
@@ -22,8 +24,7 @@ def job_int_key(lines: DataFrame) -> DataFrame:
 
     ``007``, ``+7`` and ``7`` are one key; any malformed line fails the job.
     """
-    grouped = group_sorted_concat(ingest_int_pairs(lines), "key", "value")
-    return order_by_key(grouped, ["key"])
+    return group_sorted_concat(ingest_int_pairs(lines), "key", "value", order=[F.col("key")])
 
 
 def job_string_key(lines: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def job_string_key(lines: DataFrame) -> DataFrame:
 
     Keys are verbatim tokens; a malformed value fails the job.
     """
-    grouped = group_sorted_concat(ingest_string_pairs(lines), "key", "value")
-    return order_by_key(grouped, ["key"], text_key=True)
+    return group_sorted_concat(ingest_string_pairs(lines), "key", "value", order=[utf16_sort_key("key")])
 
 
 def job_monthly_temperatures(lines: DataFrame) -> DataFrame:
@@ -41,8 +41,10 @@ def job_monthly_temperatures(lines: DataFrame) -> DataFrame:
     Months are ordered numerically (2000-2 before 2000-10) and labelled
     without padding; months 02 and 2 are one month, month 13 is a month.
     """
-    grouped = group_sorted_concat(ingest_temperatures(lines), ["year", "month"], "temp")
-    return order_by_key(grouped, ["year", "month"]).select(
+    grouped = group_sorted_concat(
+        ingest_temperatures(lines), ["year", "month"], "temp", order=[F.col("year"), F.col("month")]
+    )
+    return grouped.select(
         year_month_label("year", "month").alias("year_month"), "sorted_values"
     )
 

@@ -48,9 +48,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def current_rows(spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every key across all versions under ``root``."""
+    """The newest row of every key across all versions under ``root``.
+
+    The newest version per key is a hash aggregate over fixed-width values;
+    a semi-join then keeps those rows, so no version is ever sorted.
+    """
     with_version = StructType(list(schema.fields)).add(VERSION, "long")
     rows = read_or_empty(spark, root, with_version)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    newest = rows.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
+    return rows.join(newest, [*keys, VERSION], "left_semi").select(*[f.name for f in schema.fields])

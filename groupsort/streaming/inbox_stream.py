@@ -82,7 +82,7 @@ def merge_inbox_batch(batch: DataFrame, state_root: str, batch_id: int = 0,
         recs = inbox_records(checked, keep=["line_id"]).withColumn(
             "bucket", F.pmod(F.hash("job", "key"), F.lit(buckets))
         )
-        recs.write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
+        recs.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
         touched = recs.select("job", "key", "bucket").distinct()
         touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
         if not touched_buckets:

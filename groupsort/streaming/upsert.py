@@ -90,7 +90,7 @@ def merge_day(spark: SparkSession, landed: DataFrame, state_root: str,
     root = state_root.rstrip("/")
     new = valid_int_lines(landed, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new.write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
+        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
         touched = new.select("key", "bucket").distinct()
         touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
         if not touched_buckets:
