@@ -15,7 +15,9 @@ from groupsort.functions.formatting import year_month_label
 from groupsort.operators import grouping, ingest, ordering, validation
 from groupsort.plans import inbox as inbox_plan
 from groupsort.plans import jobs, runs
+from groupsort.sources.storage import scratch_folder
 from groupsort.sources.tables import read_lines, read_table, spread_small_scan
+from groupsort.sources.text import scan_text_lines, write_key_value_text
 from groupsort.streaming.upsert import upsert_all_days
 
 
@@ -106,6 +108,24 @@ def group_sorted_string_values(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.group_sorted_values(pairs, "key", "value")
 
 
+def group_sorted_concat(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (year, month) with all its temperatures ascending, joined by ','; no order of rows."""
+    readings = ingest.ingest_temperatures(read_lines(spark, folder, "reading_lines"))
+    return grouping.group_sorted_concat(readings, ["year", "month"], "temp")
+
+
+def sink_key_value_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The string job's ``key<TAB>sorted_values`` lines, written to a new folder and read back.
+
+    The folder is a fresh one under the checkpoint root.  Lines come back as
+    the text reader sees them, with the file each came from.
+    """
+    out = scratch_folder(spark, "key-value-text")
+    result = jobs.job_string_key(read_lines(spark, folder, "token_lines"))
+    write_key_value_text(result, "key", "sorted_values", out)
+    return scan_text_lines(spark, out).select("line")
+
+
 def preflight_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Line, blank, key-only and bad-line counts of the three line tables."""
     return validation.preflight_counts(

@@ -32,6 +32,8 @@ STATEMENTS = {
     "group_sorted_values": "int_key_value_arrays",
     "group_sorted_temperatures": "monthly_temperature_arrays",
     "group_sorted_string_values": "string_key_value_arrays",
+    "group_sorted_concat": "monthly_temperature_lists",
+    "sink_key_value_text": "string_key_output_lines",
     "preflight_counts": "line_table_counts",
     "validate_inbox_lines": "inbox_line_validity",
     "quarantine_inbox_lines": "rejected_inbox_lines",
