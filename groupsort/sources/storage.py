@@ -20,17 +20,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The Spark context is pointed at it when it was set after start-up.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        root = root or sc.getConf().get(CHECKPOINT_CONF, None)
+        if not root and sc.getCheckpointDir():
+            return sc.getCheckpointDir()
+        if root and not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: name a shared folder for checkpoints and scratch tables"
         )
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -27,10 +27,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     input already comes in many splits and is left as it is, so no raw line
     is shuffled at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the Spark context leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
