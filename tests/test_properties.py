@@ -76,3 +76,38 @@ def test_global_position_over_many_partitions(spark):
     df = spark.createDataFrame([(k, str(k)) for k in keys], "k INT, s STRING").repartition(13)
     got = {r["k"]: r["pos"] for r in global_position(df, ["k"], "pos").collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+# Key characters mix ASCII case, digits, accents, no-break space, vertical tab,
+# characters of U+E000..U+FFFF and characters above U+FFFF, whose UTF-16 order
+# differs from code-point order.
+KEY_CHARS = st.sampled_from(list("aAbB09é") + ["é", " ", "\u000b", "～", "",
+                                                "\U0001F600", "\U00010000", "\"", ","])
+KEYS = st.lists(KEY_CHARS, min_size=1, max_size=4).map("".join)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(KEYS, st.one_of(st.none(), SMALL, INTS)), max_size=30))
+def test_string_job_equals_brute_force(spark, pairs):
+    lines = [k if v is None else f"{k}\t{v:+d} extra" for k, v in pairs]
+    groups = {}
+    for k, v in pairs:
+        groups.setdefault(k, []).append(0 if v is None else v)
+    expected = [(k, ",".join(str(v) for v in sorted(vs)))
+                for k, vs in sorted(groups.items(), key=lambda kv: kv[0].encode("utf-16-be"))]
+    got = [(r["key"], r["sorted_values"]) for r in jobs.job_string_key(_spark_lines(spark, lines)).collect()]
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1990, 2001), st.integers(0, 13), st.one_of(SMALL, INTS),
+                          st.sampled_from(["", ",17", ",3,x"]), st.booleans()), max_size=30))
+def test_temperature_job_equals_brute_force(spark, readings):
+    lines = [f"{y}\t{m:02d}{rest}\t{t}" + ("\tnote" if extra else "") for y, m, t, rest, extra in readings]
+    groups = {}
+    for y, m, t, _, _ in readings:
+        groups.setdefault((y, m), []).append(t)
+    expected = [(f"{y}-{m}", ",".join(str(t) for t in sorted(ts))) for (y, m), ts in sorted(groups.items())]
+    got = [(r["year_month"], r["sorted_values"])
+           for r in jobs.job_monthly_temperatures(_spark_lines(spark, lines)).collect()]
+    assert got == expected
