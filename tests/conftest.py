@@ -45,15 +45,3 @@ def sf001(data_root) -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
-
-
-def lines_df(spark, text: str, with_ids: bool = True):
-    """A ``(line_id, line)`` DataFrame of a file's content, split as a line reader would."""
-    import re
-
-    parts = re.split(r"\r\n|\r|\n", text)
-    if parts and parts[-1] == "":
-        parts = parts[:-1]
-    rows = [(i, p) for i, p in enumerate(parts)]
-    df = spark.createDataFrame(rows, "line_id BIGINT, line STRING").repartition(3)
-    return df if with_ids else df.select("line")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import lines_df
+from helpers import lines_df
 from groupsort.plans import jobs
 
 CASES = [
