@@ -51,8 +51,7 @@ def test_grouping_spreads_hot_keys_before_collecting(spark, sf001):
     exchanges = _exchanges(_plan(q.job_int_key(spark, sf001)))
     # Listed from the top of the plan: the key order of the compact counts,
     # which also clusters each key for the per-key lists, then the
-    # (key, value) counts, hashed on both so a hot key spreads out.  (A
-    # round-robin spread of a single-split scan is not matched here.)
+    # (key, value) counts, hashed on both so a hot key spreads out.
     assert [e.split("(")[0] for e in exchanges] == ["rangepartitioning", "hashpartitioning"]
     assert re.match(r"rangepartitioning\(_order0#\d+ ASC", exchanges[0])
     assert re.match(r"hashpartitioning\(key#\d+, value#\d+", exchanges[1])
