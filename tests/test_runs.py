@@ -9,6 +9,7 @@ from groupsort.plans.runs import name_output_folders
 
 def test_names_and_clashes(spark):
     ts = datetime.datetime
+    # Invented run log rows.
     rows = [
         (1, ts(2026, 3, 5, 7, 8, 9, 999000)),
         (1, ts(2026, 3, 5, 7, 8, 9, 999000)),  # a logged copy of run 1

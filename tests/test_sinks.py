@@ -1,4 +1,7 @@
-"""Text in and text out: line endings, the key-value writer and whole file-to-file runs."""
+"""Text in and text out: line endings, the key-value writer and whole file-to-file runs.
+
+Every file written here is small invented content made up for the test.
+"""
 
 from __future__ import annotations
 
@@ -72,3 +75,9 @@ def test_folder_name_format():
     import datetime
 
     assert output_dir_name_now(datetime.datetime(2026, 3, 5, 7, 8, 9, 999999)) == "mr-20260305070809"
+
+
+def test_leading_byte_order_mark_is_dropped_by_the_scan(spark, scratch):
+    _write(f"{scratch}/in/bom.txt", "﻿1 2\n1 1\n")
+    result = jobs.job_int_key(scan_text_lines(spark, f"{scratch}/in"))
+    assert [(r["key"], r["sorted_values"]) for r in result.collect()] == [(1, "1,2")]
