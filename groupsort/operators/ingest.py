@@ -1,9 +1,13 @@
 """Turn raw landed lines into typed records.
 
 Each ingest keeps one row per non-blank input line and fails the whole job on
-the first malformed line, quoting its id and text.  Every parsed column
-carries the whole line's check (see :func:`checked`), so the check cannot be
-pruned away when a later step reads only some of the columns.
+the first malformed line, quoting its id and text.  The rows come out of a
+generator that raises on a failed check (see
+:func:`groupsort.operators.selection.emit_checked`): the check can be pruned
+neither when a later step reads only some columns nor under a bare count,
+and Catalyst cannot push it below the tokenizer as it would a filter, which
+would run the tokenizer again inside the filter.  The error text is only
+built for a failing row.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groupsort.functions.parsing import has_token, month_part, strict_int, tab_fields, tokens
-from groupsort.operators.selection import keep_where
+from groupsort.operators.selection import emit_checked, keep_where
 
 
 def line_reference(df: DataFrame) -> Column:
@@ -31,19 +35,6 @@ def malformed(df: DataFrame, what: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"{what}: malformed "), line_reference(df)))
 
 
-def checked(value: Column, ok: Column, error: Column) -> Column:
-    """``value`` when ``ok`` holds; otherwise evaluating the row raises ``error``.
-
-    Every output column carries the line's whole check, so the check runs
-    whichever columns a later step keeps, and it sits in the projection
-    itself: Catalyst cannot push it below the tokenizing step as it would a
-    filter, which would evaluate the tokenizer again inside the filter.
-    Common parts of the checks are evaluated once per row.  The error text is
-    only built for a failing row.
-    """
-    return F.when(ok, value).otherwise(error)
-
-
 def _ref_columns(df: DataFrame) -> list[str]:
     """Columns that identify a line in error messages, carried until the check."""
     if "line_id" in df.columns:
@@ -82,15 +73,14 @@ def ingest_int_pairs(lines: DataFrame) -> DataFrame:
     A key or value that is not a strict 32-bit integer fails the job.
     """
     toks = _first_two_tokens(lines)
-    key = strict_int("key_token")
-    value = strict_int(F.coalesce(F.col("value_token"), F.lit("0")))
-    ok = key.isNotNull() & value.isNotNull()
-    error = malformed(toks, "integer-pair ingest")
-    return toks.select(
-        *_id_columns(lines),
-        checked(key, ok, error).alias("key"),
-        checked(value, ok, error).alias("value"),
+    parsed = toks.select(
+        *_ref_columns(toks), "line",
+        strict_int("key_token").alias("key"),
+        strict_int(F.coalesce(F.col("value_token"), F.lit("0"))).alias("value"),
     )
+    ok = F.col("key").isNotNull() & F.col("value").isNotNull()
+    error = malformed(parsed, "integer-pair ingest")
+    return emit_checked(parsed, ok, error, *_id_columns(lines), "key", "value")
 
 
 def ingest_string_pairs(lines: DataFrame) -> DataFrame:
@@ -100,14 +90,13 @@ def ingest_string_pairs(lines: DataFrame) -> DataFrame:
     ``09`` and ``9``, ``b`` and ``B``, ``null`` and ``\\N`` are ordinary keys.
     """
     toks = _first_two_tokens(lines)
-    value = strict_int(F.coalesce(F.col("value_token"), F.lit("0")))
-    ok = value.isNotNull()
-    error = malformed(toks, "string-pair ingest")
-    return toks.select(
-        *_id_columns(lines),
-        checked(F.col("key_token"), ok, error).alias("key"),
-        checked(value, ok, error).alias("value"),
+    parsed = toks.select(
+        *_ref_columns(toks), "line",
+        F.col("key_token").alias("key"),
+        strict_int(F.coalesce(F.col("value_token"), F.lit("0"))).alias("value"),
     )
+    error = malformed(parsed, "string-pair ingest")
+    return emit_checked(parsed, F.col("value").isNotNull(), error, *_id_columns(lines), "key", "value")
 
 
 def temperature_fields(line: Column | str = "line") -> tuple[Column, Column, Column]:
@@ -131,17 +120,15 @@ def ingest_temperatures(lines: DataFrame) -> DataFrame:
     month 13 stays month 13.
     """
     fields = lines.select(*_ref_columns(lines), "line", tab_fields("line").alias("fields"))
-    year = strict_int(F.get(F.col("fields"), 0))
-    month = strict_int(month_part(F.get(F.col("fields"), 1)))
-    temp = strict_int(F.get(F.col("fields"), 2))
-    ok = year.isNotNull() & month.isNotNull() & temp.isNotNull()
-    error = malformed(fields, "temperature ingest")
-    return fields.select(
-        *_id_columns(lines),
-        checked(year, ok, error).alias("year"),
-        checked(month, ok, error).alias("month"),
-        checked(temp, ok, error).alias("temp"),
+    parsed = fields.select(
+        *_ref_columns(lines), "line",
+        strict_int(F.get(F.col("fields"), 0)).alias("year"),
+        strict_int(month_part(F.get(F.col("fields"), 1))).alias("month"),
+        strict_int(F.get(F.col("fields"), 2)).alias("temp"),
     )
+    ok = F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("temp").isNotNull()
+    error = malformed(parsed, "temperature ingest")
+    return emit_checked(parsed, ok, error, *_id_columns(lines), "year", "month", "temp")
 
 
 def fill_missing_values(lines: DataFrame) -> DataFrame:

@@ -15,3 +15,15 @@ def keep_where(df: DataFrame, ok: Column, *columns: Column | str) -> DataFrame:
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     return df.select(F.inline(F.when(ok, F.array(F.struct(*cols)))))
+
+
+def emit_checked(df: DataFrame, ok: Column, error: Column, *columns: Column | str) -> DataFrame:
+    """One row of ``columns`` per row of ``df``; a row where ``ok`` fails raises ``error``.
+
+    A generator cannot be pruned away, since the number of rows depends on
+    evaluating it, so the check runs even when a later step reads no column
+    at all (a bare ``count()``), and it stays in the same step as the parsing
+    it tests.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(ok, F.array(F.struct(*cols))).otherwise(error)))

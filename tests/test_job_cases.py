@@ -74,3 +74,15 @@ def test_failure_names_the_line(spark):
     with pytest.raises(Exception) as err:
         _run(spark, "int", "1 1\n2 x7\n3 3\n")
     assert "line 1: 2 x7" in str(err.value)
+
+
+@pytest.mark.parametrize("ingest_name,text", [
+    ("ingest_int_pairs", "1 1\n1 x\n"),
+    ("ingest_string_pairs", "k 1\nk 1.5\n"),
+    ("ingest_temperatures", "2000\t1\t5\n2000\t1\n"),
+])
+def test_a_bare_count_still_checks_every_line(spark, ingest_name, text):
+    from groupsort.operators import ingest
+
+    with pytest.raises(Exception, match="malformed"):
+        getattr(ingest, ingest_name)(lines_df(spark, text)).count()
