@@ -34,27 +34,47 @@ def distinct_landed_lines(inbox: DataFrame) -> DataFrame:
     )
 
 
-def int_line_ok(first: Column, second: Column, count: Column) -> Column:
-    """An integer-pair line: blank, or token 1 and token 2 (if any) strict integers."""
-    return (count == 0) | (strict_int(first).isNotNull() & (second.isNull() | strict_int(second).isNotNull()))
+def int_line_ok() -> Column:
+    """An integer-pair line: blank, or token 1 and token 2 (if any) strict integers.
+
+    Reads the columns added by :func:`with_parsed_parts`.
+    """
+    return (F.col("_ntok") == 0) | (
+        F.col("_int1").isNotNull() & (F.col("_tok2").isNull() | F.col("_int2").isNotNull())
+    )
 
 
-def string_line_ok(second: Column, count: Column) -> Column:
+def string_line_ok() -> Column:
     """A string-key line: blank, or token 2 (if any) a strict integer."""
-    return (count == 0) | second.isNull() | strict_int(second).isNotNull()
+    return (F.col("_ntok") == 0) | F.col("_tok2").isNull() | F.col("_int2").isNotNull()
+
+
+def temp_line_ok() -> Column:
+    """A reading: tab fields year, month (to its first comma) and temp all strict integers."""
+    return F.col("_year").isNotNull() & F.col("_month").isNotNull() & F.col("_temp").isNotNull()
 
 
 def with_parsed_parts(lines: DataFrame) -> DataFrame:
-    """Add the token and field parts every job's rules look at, computed once."""
+    """Add the token and field parts every job's rules look at, each parsed once.
+
+    ``_ntok`` counts tokens, ``_tok1``/``_tok2`` are the first two tokens and
+    ``_int1``/``_int2`` their strict integers (NULL when absent or malformed);
+    ``_year``, ``_month`` and ``_temp`` are the parsed tab fields.  Later
+    rules and records only read these columns, so no expression is parsed
+    twice.
+    """
     year, month, temp = temperature_fields("line")
     split = lines.select("*", tokens("line").alias("_tokens"))
-    return split.select(
+    parts = split.select(
         *lines.columns,
         F.size("_tokens").alias("_ntok"),
         F.get(F.col("_tokens"), 0).alias("_tok1"),
         F.get(F.col("_tokens"), 1).alias("_tok2"),
         year.alias("_year"), month.alias("_month"), temp.alias("_temp"),
     )
+    return parts.select(
+        "*", strict_int("_tok1").alias("_int1"), strict_int("_tok2").alias("_int2")
+    )
 
 
 def valid_for_job(job: Column | str = "job") -> Column:
@@ -64,12 +84,10 @@ def valid_for_job(job: Column | str = "job") -> Column:
     'string' lines are valid (they give no record); a blank 'temp' line is not.
     """
     j = F.col(job) if isinstance(job, str) else job
-    ntok, t1, t2 = F.col("_ntok"), F.col("_tok1"), F.col("_tok2")
-    temp_ok = F.col("_year").isNotNull() & F.col("_month").isNotNull() & F.col("_temp").isNotNull()
     return F.coalesce(
-        F.when(j == INT_JOB, int_line_ok(t1, t2, ntok))
-        .when(j == STRING_JOB, string_line_ok(t2, ntok))
-        .when(j == TEMP_JOB, temp_ok),
+        F.when(j == INT_JOB, int_line_ok())
+        .when(j == STRING_JOB, string_line_ok())
+        .when(j == TEMP_JOB, temp_line_ok()),
         F.lit(False),
     )
 
@@ -97,13 +115,12 @@ def inbox_records(checked: DataFrame, keep: list[str] | None = None) -> DataFram
     job = F.col("job")
     ok = F.col("valid") & ((job == TEMP_JOB) | (F.col("_ntok") > 0))
     key = (
-        F.when(job == INT_JOB, strict_int("_tok1").cast("string"))
+        F.when(job == INT_JOB, F.col("_int1").cast("string"))
         .when(job == STRING_JOB, F.col("_tok1"))
         .otherwise(year_month_label("_year", "_month"))
     )
-    value = F.when(job == TEMP_JOB, F.col("_temp")).otherwise(
-        strict_int(F.coalesce(F.col("_tok2"), F.lit("0")))
-    )
+    # A valid line's second token, when present, is a strict integer.
+    value = F.when(job == TEMP_JOB, F.col("_temp")).otherwise(F.coalesce(F.col("_int2"), F.lit(0)))
     return keep_where(checked, ok, *(keep or []), "job", key.alias("key"), value.alias("value"))
 
 
@@ -114,15 +131,11 @@ def preflight_counts_of(lines: DataFrame, table_name: str, kind: str) -> DataFra
     aggregation; the final aggregate holds one row.
     """
     parts = with_parsed_parts(lines)
-    ntok, t1, t2 = F.col("_ntok"), F.col("_tok1"), F.col("_tok2")
-    if kind == INT_JOB:
-        bad = ~int_line_ok(t1, t2, ntok)
-    elif kind == STRING_JOB:
-        bad = ~string_line_ok(t2, ntok)
-    elif kind == TEMP_JOB:
-        bad = F.col("_year").isNull() | F.col("_month").isNull() | F.col("_temp").isNull()
-    else:
+    rules = {INT_JOB: int_line_ok, STRING_JOB: string_line_ok, TEMP_JOB: temp_line_ok}
+    if kind not in rules:
         raise ValueError(f"unknown job kind {kind!r}")
+    bad = ~rules[kind]()
+    ntok = F.col("_ntok")
 
     def count_if(c: Column) -> Column:
         return F.count(F.when(c, F.lit(1)))

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from groupsort.functions.parsing import strict_int
 from groupsort.operators.grouping import join_runs, value_runs
 from groupsort.operators.selection import keep_where
 from groupsort.operators.validation import INT_JOB, int_line_ok, with_parsed_parts
@@ -58,15 +57,14 @@ def valid_int_lines(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFr
     rows = landed.where(F.col("job") == INT_JOB)
     earliest = rows.groupBy("line_id", "line").agg(F.min("received_at").alias("received_at"))
     parts = with_parsed_parts(earliest)
-    ok = int_line_ok(F.col("_tok1"), F.col("_tok2"), F.col("_ntok")) & (F.col("_ntok") > 0)
-    key = strict_int("_tok1")
+    ok = int_line_ok() & (F.col("_ntok") > 0)
     return keep_where(
         parts, ok,
         "line_id",
-        key.alias("key"),
-        strict_int(F.coalesce(F.col("_tok2"), F.lit("0"))).alias("value"),
+        F.col("_int1").alias("key"),
+        F.coalesce(F.col("_int2"), F.lit(0)).alias("value"),
         utc_day("received_at").alias("day"),
-        F.pmod(F.hash(key), F.lit(buckets)).alias("bucket"),
+        F.pmod(F.hash(F.col("_int1")), F.lit(buckets)).alias("bucket"),
     )
 
 
