@@ -43,6 +43,31 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str) ->
     )
 
 
+def global_running_total(df: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows before each row in ascending ``order``.
+
+    Rows should be distinct on ``order``.  As :func:`global_position`, the
+    sorted rows are checkpointed and each partition is offset by the totals
+    of the partitions before it (one row per partition); the running sum
+    inside a partition moves that partition whole to one task, and range
+    partitioning keeps partitions of similar size.
+    """
+    numbered = stable(df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_row_id"),
+    ))
+    totals = numbered.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a bounded broadcast.
+    return numbered.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        (F.col("_offset") + F.coalesce(F.sum(weight).over(within), F.lit(0))).alias(name),
+    )
+
+
 def sort_by_int_keys(pairs: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Distinct ``(key, value)`` pairs with their line count ``n`` and ``pair_rank``.
 
@@ -88,21 +113,23 @@ def secondary_sort(readings: DataFrame) -> DataFrame:
     ``month_rank`` ranks the distinct (year, month) pairs; ``temp_rank`` is one
     plus the number of the month's readings that are colder, so ties share it.
     Both come from the distinct ``(year, month, temp)`` counts, which are far
-    fewer than the readings, and are joined back on the full triple; adaptive
-    execution broadcasts that table when its measured size allows.  The final
-    ``orderBy`` adds ``line_id`` so equal temperatures of a hot month still
-    split across range partitions.
+    fewer than the readings: a running total of the counts in (year, month,
+    temp) order gives the readings before each triple, and the smallest such
+    total of a month gives the readings before the month.  No month is ever
+    gathered into one task.  The ranks are joined back on the full triple
+    (adaptive execution broadcasts them when their measured size allows,
+    otherwise a sort-merge join splits skewed keys), and the final ``orderBy``
+    adds ``line_id`` so even one hot (month, temperature) splits across range
+    partitions.
     """
     counts = readings.groupBy("year", "month", "temp").agg(F.count(F.lit(1)).alias("n"))
-    month_of = Window.partitionBy("year", "month").orderBy("temp").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    colder = counts.select(
-        "year", "month", "temp",
-        (F.coalesce(F.sum("n").over(month_of), F.lit(0)) + F.lit(1)).alias("temp_rank"),
+    before = global_running_total(counts, ["year", "month", "temp"], "n", "_before")
+    month_start = before.groupBy("year", "month").agg(F.min("_before").alias("_month_before"))
+    months = global_position(month_start, ["year", "month"], "month_rank")
+    ranks = before.join(months, ["year", "month"]).select(
+        "year", "month", "temp", "month_rank",
+        (F.col("_before") - F.col("_month_before") + F.lit(1)).alias("temp_rank"),
     )
-    months = global_position(counts.select("year", "month").distinct(), ["year", "month"], "month_rank")
-    ranks = colder.join(months, ["year", "month"])
     ranked = readings.join(ranks, ["year", "month", "temp"])
     ids = ["line_id"] if "line_id" in readings.columns else []
     return ranked.select(*ids, "year", "month", "temp", "month_rank", "temp_rank").orderBy(

@@ -111,3 +111,18 @@ def test_temperature_job_equals_brute_force(spark, readings):
     got = [(r["year_month"], r["sorted_values"])
            for r in jobs.job_monthly_temperatures(_spark_lines(spark, lines)).collect()]
     assert got == expected
+
+
+def test_global_running_total_over_many_partitions(spark):
+    from groupsort.operators.ordering import global_running_total
+
+    rng = random.Random(5)
+    keys = rng.sample(range(100_000), 2_000)
+    weights = {k: rng.randint(0, 9) for k in keys}
+    df = spark.createDataFrame([(k, w) for k, w in weights.items()], "k INT, w BIGINT").repartition(9)
+    got = {r["k"]: r["before"] for r in global_running_total(df, ["k"], "w", "before").collect()}
+    running, expected = 0, {}
+    for k in sorted(keys):
+        expected[k] = running
+        running += weights[k]
+    assert got == expected
