@@ -8,7 +8,7 @@ partitions, which is a table with one row per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,28 +43,48 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str) ->
     )
 
 
-def global_running_total(df: DataFrame, order: Sequence[Column | str], weight: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows before each row in ascending ``order``.
-
-    Rows should be distinct on ``order``.  As :func:`global_position`, the
-    sorted rows are checkpointed and each partition is offset by the totals
-    of the partitions before it (one row per partition); the running sum
-    inside a partition moves that partition whole to one task, and range
-    partitioning keeps partitions of similar size.
+def global_running_totals(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    before: Mapping[str, str] | None = None,
+    through: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add running sums of weight columns over all rows in ascending ``order``.
+
+    Each ``name -> weight`` of ``before`` adds ``name``: the sum of ``weight``
+    over the rows strictly before a row; each of ``through`` includes the row
+    itself.  All sums come from one sort.  Rows should be distinct on
+    ``order``.  As :func:`global_position`, the sorted rows are checkpointed
+    and each partition is offset by the totals of the partitions before it
+    (one row per partition); the running sum inside a partition moves that
+    partition whole to one task, and range partitioning keeps partitions of
+    similar size.
     """
+    before, through = dict(before or {}), dict(through or {})
+    sums = {**before, **through}
     numbered = stable(df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
     ))
-    totals = numbered.groupBy("_part").agg(F.sum(weight).alias("_total"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)
+    totals = numbered.groupBy("_part").agg(*[F.sum(w).alias(f"_total_{n}") for n, w in sums.items()])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part",
+        *[F.coalesce(F.sum(f"_total_{n}").over(earlier), F.lit(0)).alias(f"_offset_{n}") for n in sums],
+    )
+    rows = Window.partitionBy("_part").orderBy("_row_id")
+    frames = {
+        **{n: rows.rowsBetween(Window.unboundedPreceding, -1) for n in before},
+        **{n: rows.rowsBetween(Window.unboundedPreceding, 0) for n in through},
+    }
     # One row per partition: a bounded broadcast.
     return numbered.join(F.broadcast(offsets), "_part").select(
         *df.columns,
-        (F.col("_offset") + F.coalesce(F.sum(weight).over(within), F.lit(0))).alias(name),
+        *[
+            (F.col(f"_offset_{n}") + F.coalesce(F.sum(w).over(frames[n]), F.lit(0))).alias(n)
+            for n, w in sums.items()
+        ],
     )
 
 
@@ -113,9 +133,10 @@ def secondary_sort(readings: DataFrame) -> DataFrame:
     ``month_rank`` ranks the distinct (year, month) pairs; ``temp_rank`` is one
     plus the number of the month's readings that are colder, so ties share it.
     Both come from the distinct ``(year, month, temp)`` counts, which are far
-    fewer than the readings: a running total of the counts in (year, month,
-    temp) order gives the readings before each triple, and the smallest such
-    total of a month gives the readings before the month.  No month is ever
+    fewer than the readings, in one sort of those counts: a running total of
+    the counts gives the readings before each triple, and a running count of
+    each month's coldest triple gives the month's rank.  The readings before a
+    month are the smallest such total among its triples.  No month is ever
     gathered into one task.  The ranks are joined back on the full triple
     (adaptive execution broadcasts them when their measured size allows,
     otherwise a sort-merge join splits skewed keys), and the final ``orderBy``
@@ -123,10 +144,15 @@ def secondary_sort(readings: DataFrame) -> DataFrame:
     partitions.
     """
     counts = readings.groupBy("year", "month", "temp").agg(F.count(F.lit(1)).alias("n"))
-    before = global_running_total(counts, ["year", "month", "temp"], "n", "_before")
-    month_start = before.groupBy("year", "month").agg(F.min("_before").alias("_month_before"))
-    months = global_position(month_start, ["year", "month"], "month_rank")
-    ranks = before.join(months, ["year", "month"]).select(
+    coldest = counts.groupBy("year", "month").agg(F.min("temp").alias("_coldest"))
+    flagged = counts.join(coldest, ["year", "month"]).select(
+        "year", "month", "temp", "n", (F.col("temp") == F.col("_coldest")).cast("long").alias("_opens_month"),
+    )
+    run = global_running_totals(
+        flagged, ["year", "month", "temp"], before={"_before": "n"}, through={"month_rank": "_opens_month"}
+    )
+    month_start = run.groupBy("year", "month").agg(F.min("_before").alias("_month_before"))
+    ranks = run.join(month_start, ["year", "month"]).select(
         "year", "month", "temp", "month_rank",
         (F.col("_before") - F.col("_month_before") + F.lit(1)).alias("temp_rank"),
     )

@@ -113,16 +113,17 @@ def test_temperature_job_equals_brute_force(spark, readings):
     assert got == expected
 
 
-def test_global_running_total_over_many_partitions(spark):
-    from groupsort.operators.ordering import global_running_total
+def test_global_running_totals_over_many_partitions(spark):
+    from groupsort.operators.ordering import global_running_totals
 
     rng = random.Random(5)
     keys = rng.sample(range(100_000), 2_000)
     weights = {k: rng.randint(0, 9) for k in keys}
     df = spark.createDataFrame([(k, w) for k, w in weights.items()], "k INT, w BIGINT").repartition(9)
-    got = {r["k"]: r["before"] for r in global_running_total(df, ["k"], "w", "before").collect()}
+    out = global_running_totals(df, ["k"], before={"before": "w"}, through={"upto": "w"})
+    got = {r["k"]: (r["before"], r["upto"]) for r in out.collect()}
     running, expected = 0, {}
     for k in sorted(keys):
-        expected[k] = running
+        expected[k] = (running, running + weights[k])
         running += weights[k]
     assert got == expected
