@@ -108,23 +108,18 @@ def sort_by_string_key(pairs: DataFrame, key: str = "key") -> DataFrame:
     return global_position(counted, [utf16_sort_key(key), key], "key_rank")
 
 
-def order_by_key(df: DataFrame, keys: Sequence[str], text_key: bool = False) -> DataFrame:
-    """Total order of a job's output: numeric for integer keys, UTF-16 for text keys.
-
-    ``orderBy`` range-partitions, so part files read in name order ascend.
-    """
-    if text_key:
-        return df.orderBy(*[utf16_sort_key(k) for k in keys])
-    return df.orderBy(*keys)
-
-
-def cluster_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def cluster_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """Make each group's rows adjacent and ordered, without collapsing them.
 
-    One hash exchange on the keys and a sort inside each partition; the sort
-    spills, so a group larger than memory still streams through one writer.
+    One range exchange on ``keys``, ``order`` and ``tiebreak`` and a sort
+    inside each partition: reading the partitions (or part files) in order
+    gives every group's rows together, ascending by ``order``.  A group is
+    not pinned to one task: with a unique ``tiebreak`` column even one hot
+    group, or one hot value inside it, splits over adjacent partitions, and
+    the sort spills, so no group has to fit in memory.
     """
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return df.orderBy(*keys, *order, *tiebreak)
 
 
 def secondary_sort(readings: DataFrame) -> DataFrame:
@@ -158,6 +153,7 @@ def secondary_sort(readings: DataFrame) -> DataFrame:
     )
     ranked = readings.join(ranks, ["year", "month", "temp"])
     ids = ["line_id"] if "line_id" in readings.columns else []
-    return ranked.select(*ids, "year", "month", "temp", "month_rank", "temp_rank").orderBy(
-        "year", "month", "temp", *ids
+    return cluster_sorted(
+        ranked.select(*ids, "year", "month", "temp", "month_rank", "temp_rank"),
+        ["year", "month"], ["temp"], tiebreak=ids,
     )

@@ -7,6 +7,7 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from groupsort.operators.grouping import group_sorted_values
 from groupsort.operators.ordering import global_position
@@ -127,3 +128,25 @@ def test_global_running_totals_over_many_partitions(spark):
         expected[k] = (running, running + weights[k])
         running += weights[k]
     assert got == expected
+
+
+def test_cluster_sorted_keeps_groups_adjacent_and_splits_a_hot_group(spark):
+    from groupsort.operators.ordering import cluster_sorted
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(3_000):
+        # A third of the rows fall in one month; the rest spread over 40 months.
+        month = (2000, 7) if i % 3 == 0 else (1990 + rng.randint(0, 3), rng.randint(1, 10))
+        temp = rng.choice([-5, 0, 0, 12]) if i % 3 == 0 else rng.randint(-30, 40)
+        rows.append((i, month[0], month[1], temp))
+    df = spark.createDataFrame(rows, "line_id BIGINT, year INT, month INT, temp INT").repartition(7)
+    out = cluster_sorted(df, ["year", "month"], ["temp"], tiebreak=["line_id"]).select(
+        "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("pos")
+    )
+    read = sorted(out.collect(), key=lambda r: r["pos"])
+    assert sorted((r["line_id"], r["year"], r["month"], r["temp"]) for r in read) == sorted(rows)
+    keys = [(r["year"], r["month"], r["temp"], r["line_id"]) for r in read]
+    assert keys == sorted(keys)
+    hot_parts = {r["part"] for r in read if (r["year"], r["month"]) == (2000, 7)}
+    assert len(hot_parts) > 1
