@@ -41,4 +41,5 @@ STATEMENTS = {
     "name_output_folders": "run_output_folders",
     "upsert_sorted_values": "kept_int_key_values",
     "stream_inbox_sorted_values": "inbox_groups",
+    "stream_quarantine": "rejected_inbox_lines",
 }

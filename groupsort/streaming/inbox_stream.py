@@ -130,6 +130,6 @@ def stream_groups(spark: SparkSession, state_root: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
     """The quarantined lines so far, each ``line_id`` once with its earliest arrival."""
     rows = read_or_empty(spark, f"{state_root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
-    return rows.groupBy("line_id", "job", "line", "path").agg(
+    return rows.groupBy("line_id", "job", "path", "line").agg(
         F.min("first_received_at").alias("first_received_at")
     )
