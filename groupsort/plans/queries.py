@@ -88,6 +88,16 @@ def secondary_sort(spark: SparkSession, folder: str) -> DataFrame:
     return ordering.secondary_sort(ingest.ingest_temperatures(read_lines(spark, folder, "reading_lines")))
 
 
+def cluster_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading as its own row, each month's rows together and coldest first.
+
+    Partitions (and the part files a writer makes of them) read in order give
+    the months in order; a big month spans adjacent partitions.
+    """
+    readings = ingest.ingest_temperatures(read_lines(spark, folder, "reading_lines"))
+    return ordering.cluster_sorted(readings, ["year", "month"], ["temp"], tiebreak=["line_id"])
+
+
 def group_sorted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each integer key with the ascending array of all its values and their count."""
     pairs = ingest.ingest_int_pairs(read_lines(spark, folder, "pair_lines"))

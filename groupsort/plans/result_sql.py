@@ -29,6 +29,7 @@ STATEMENTS = {
     "sort_by_int_keys": "int_pair_ranks",
     "sort_by_string_key": "string_key_ranks",
     "secondary_sort": "month_temperature_ranks",
+    "cluster_readings": "temperature_records",
     "group_sorted_values": "int_key_value_arrays",
     "group_sorted_temperatures": "monthly_temperature_arrays",
     "group_sorted_string_values": "string_key_value_arrays",

@@ -150,3 +150,15 @@ def test_cluster_sorted_keeps_groups_adjacent_and_splits_a_hot_group(spark):
     assert keys == sorted(keys)
     hot_parts = {r["part"] for r in read if (r["year"], r["month"]) == (2000, 7)}
     assert len(hot_parts) > 1
+
+
+def test_cluster_readings_partitions_read_in_order(spark, sf001):
+    from groupsort.plans import queries as q
+
+    out = q.cluster_readings(spark, sf001).select(
+        "*", F.monotonically_increasing_id().alias("pos")
+    )
+    read = [(r["year"], r["month"], r["temp"], r["line_id"]) for r in sorted(out.collect(), key=lambda r: r["pos"])]
+    assert read == sorted(read)
+    parsed = q.ingest_temperatures(spark, sf001).collect()
+    assert sorted(read) == sorted((r["year"], r["month"], r["temp"], r["line_id"]) for r in parsed)
