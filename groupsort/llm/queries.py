@@ -7,9 +7,13 @@ each), applies one operator to its whole table and returns the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groupsort.llm.line_dedup import drop_repeated_lines
+from groupsort.llm.quality import fit_quality, quality_score
 from groupsort.llm.token_counts import count_tokens, default_tokenizer_file, fresh_cache
+from groupsort.llm.toxicity import fit_toxicity, toxicity_score
 from groupsort.llm.url_filter import judge_urls, rule_table
 from groupsort.sources.tables import read_table
 
@@ -33,3 +37,32 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to keep, by site rules and the hosts' link graph."""
     pages = read_table(spark, folder, "pages", "page_id", "url", "html")
     return judge_urls(pages, rule_table(spark, SITE_RULES))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a row's label is kept for testing: a quarter of all keys."""
+    return F.crc32(F.col(key).cast("string")) % 4 == 2
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    labels = read_table(spark, folder, "labels", "doc_id", "toxic").where(~held_out())
+    return _scored(docs, toxicity_score(F.col("text"), fit_toxicity(docs, labels)), 0.3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    labels = read_table(spark, folder, "labels", "doc_id", "quality").where(~held_out())
+    return _scored(docs, quality_score(F.col("text"), fit_quality(docs, labels)), 0.7)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without its later copies of passages of 50 words or more, and which lines went."""
+    return drop_repeated_lines(read_table(spark, folder, "documents", "doc_id", "text"))
