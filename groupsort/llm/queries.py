@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groupsort.llm.decontamination import find_leaks
 from groupsort.llm.line_dedup import drop_repeated_lines
+from groupsort.llm.mixing import mix_to_targets
+from groupsort.llm.near_duplicates import similar_texts
 from groupsort.llm.quality import fit_quality, quality_score
 from groupsort.llm.token_counts import count_tokens, default_tokenizer_file, fresh_cache
 from groupsort.llm.toxicity import fit_toxicity, toxicity_score
@@ -27,6 +30,13 @@ SITE_RULES = (
 )
 
 
+#: The part of all tokens that each language should have.
+LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+
+#: Scores from which a text counts as toxic, and as good.
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
@@ -53,16 +63,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic every document is, learned from the labels that are not held out."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     labels = read_table(spark, folder, "labels", "doc_id", "toxic").where(~held_out())
-    return _scored(docs, toxicity_score(F.col("text"), fit_toxicity(docs, labels)), 0.3)
+    return _scored(docs, toxicity_score(F.col("text"), fit_toxicity(docs, labels)), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is, learned from the labels that are not held out."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     labels = read_table(spark, folder, "labels", "doc_id", "quality").where(~held_out())
-    return _scored(docs, quality_score(F.col("text"), fit_quality(docs, labels)), 0.7)
+    return _scored(docs, quality_score(F.col("text"), fit_quality(docs, labels)), GOOD_FROM)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without its later copies of passages of 50 words or more, and which lines went."""
     return drop_repeated_lines(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that the languages get their part of all tokens."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    return mix_to_targets(docs, LANGUAGE_MIX).drop("text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return similar_texts(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return find_leaks(docs, read_table(spark, folder, "benchmark", "item_id", "text"))
