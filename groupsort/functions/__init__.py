@@ -11,7 +11,6 @@ from groupsort.functions.parsing import (
     tokens,
 )
 from groupsort.functions.formatting import (
-    OUTPUT_DIR_PATTERN,
     output_dir_name,
     output_dir_name_now,
     utf16_sort_key,
@@ -22,7 +21,6 @@ __all__ = [
     "SEPARATOR_CHARS",
     "STRICT_INT_PATTERN",
     "TOKEN_PATTERN",
-    "OUTPUT_DIR_PATTERN",
     "has_token",
     "month_part",
     "output_dir_name",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Output folders are named 'mr-' plus the start time as year, month, day,
 # hour (00-23), minute and second with no separators.
 OUTPUT_DIR_PREFIX = "mr-"
-OUTPUT_DIR_PATTERN = "yyyyMMddHHmmss"
 _OUTPUT_DIR_STRFTIME = "%Y%m%d%H%M%S"
 
 
@@ -33,9 +32,12 @@ def utf16_sort_key(key: Column | str) -> Column:
 def output_dir_name(started_at: Column | str) -> Column:
     """Folder name for a run that started at ``started_at`` (wall clock).
 
-    Fractions of a second are dropped, never rounded.
+    Fractions of a second are dropped, never rounded.  The digits come from the
+    printed time: formatting by a pattern would move a wall-clock time that the
+    session's time zone skips.
     """
-    return F.concat(F.lit(OUTPUT_DIR_PREFIX), F.date_format(_col(started_at), OUTPUT_DIR_PATTERN))
+    to_second = F.substring(_col(started_at).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
+    return F.concat(F.lit(OUTPUT_DIR_PREFIX), F.translate(to_second, "- :", ""))
 
 
 def output_dir_name_now(now: datetime | None = None) -> str:

@@ -24,6 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_ROW_LIMIT = 2**31 - 1  # bytes of a text, or values of an array
+
+
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -61,20 +64,26 @@ def _present(runs: Column | str) -> Column:
     return F.filter(r, lambda x: x["v"].isNotNull())
 
 
+def _times(n: Column, size: Column | int = 1) -> Column:
+    """``n`` as the 32-bit count that repeating takes; fails when ``n`` items of ``size`` exceed one row."""
+    return F.when(n * size <= _ROW_LIMIT, n.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("a value occurs too often for one row: "), n.cast("string")))
+    )
+
+
 def expand_runs(runs: Column | str) -> Column:
     """Every value of the runs, in order, each repeated as often as it occurred."""
-    return F.flatten(F.transform(_present(runs), lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+    return F.flatten(F.transform(_present(runs), lambda x: F.array_repeat(x["v"], _times(x["n"]))))
 
 
 def join_runs(runs: Column | str) -> Column:
     """The values of the runs as ``v1,v2,...`` in plain decimal, no spaces."""
-    return F.array_join(
-        F.transform(
-            _present(runs),
-            lambda x: F.array_join(F.array_repeat(x["v"].cast("string"), x["n"].cast("int")), ","),
-        ),
-        ",",
-    )
+
+    def repeated(run: Column) -> Column:
+        value = F.concat(F.lit(","), run["v"].cast("string"))
+        return F.repeat(value, _times(run["n"], F.length(value)))
+
+    return F.substr(F.array_join(F.transform(_present(runs), repeated), ""), F.lit(2))
 
 
 def group_sorted_values(records: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:

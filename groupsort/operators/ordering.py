@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupsort.functions.formatting import utf16_sort_key
-from groupsort.sources.storage import stable
+from groupsort.sources.storage import stable, stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -136,8 +136,10 @@ def secondary_sort(readings: DataFrame) -> DataFrame:
     (adaptive execution broadcasts them when their measured size allows,
     otherwise a sort-merge join splits skewed keys), and the final ``orderBy``
     adds ``line_id`` so even one hot (month, temperature) splits across range
-    partitions.
+    partitions.  The parsed readings are stored first, since several steps read
+    them.
     """
+    readings = stored(readings, "readings")
     counts = readings.groupBy("year", "month", "temp").agg(F.count(F.lit(1)).alias("n"))
     coldest = counts.groupBy("year", "month").agg(F.min("temp").alias("_coldest"))
     flagged = counts.join(coldest, ["year", "month"]).select(

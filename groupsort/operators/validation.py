@@ -21,19 +21,6 @@ TEMP_JOB = "temp"
 JOBS = (INT_JOB, STRING_JOB, TEMP_JOB)
 
 
-def distinct_landed_lines(inbox: DataFrame) -> DataFrame:
-    """One row per ``line_id``: redelivered copies count once.
-
-    Copies hold the same job, path and line, so grouping on them with the id
-    keeps one row per line, with ``first_received_at`` the earliest arrival.
-    Only fixed-width aggregation buffers are used, so this plans as a hash
-    aggregate with map-side partial aggregation, not a sort.
-    """
-    return inbox.groupBy("line_id", "job", "path", "line").agg(
-        F.min("received_at").alias("first_received_at")
-    )
-
-
 def int_line_ok() -> Column:
     """An integer-pair line: blank, or token 1 and token 2 (if any) strict integers.
 
@@ -92,16 +79,33 @@ def valid_for_job(job: Column | str = "job") -> Column:
     )
 
 
+def checked_lines(inbox: DataFrame) -> DataFrame:
+    """The landed rows with their parsed parts and a ``valid`` flag; redelivered copies stay."""
+    return with_parsed_parts(inbox).withColumn("valid", valid_for_job())
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The landed rows that their job would reject, unchanged; copies stay."""
+    return keep_where(checked, ~F.col("valid"), "line_id", "job", "path", "line", "received_at")
+
+
+def earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per landed line, with ``first_received_at`` the earliest arrival of its copies.
+
+    Copies hold the same job, path and line.  Whole lines are shuffled here, so
+    this is for the few rejected ones.
+    """
+    return rows.groupBy("line_id", "job", "path", "line").agg(F.min("received_at").alias("first_received_at"))
+
+
 def validate_inbox_lines(inbox: DataFrame) -> DataFrame:
-    """``(line_id, job, valid)``, one row per distinct landed line."""
-    lines = distinct_landed_lines(inbox)
-    return with_parsed_parts(lines).select("line_id", "job", valid_for_job().alias("valid"))
+    """``(line_id, job, valid)``, one row per landed line however often it was delivered."""
+    return with_parsed_parts(inbox).select("line_id", "job", valid_for_job().alias("valid")).distinct()
 
 
 def quarantine_inbox_lines(inbox: DataFrame) -> DataFrame:
-    """The distinct landed lines their job would reject, unchanged, with first arrival."""
-    lines = with_parsed_parts(distinct_landed_lines(inbox))
-    return keep_where(lines, ~valid_for_job(), "line_id", "job", "path", "line", "first_received_at")
+    """The landed lines their job would reject, each once with its first arrival."""
+    return earliest_copies(rejected_lines(checked_lines(inbox)))
 
 
 def inbox_records(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -11,49 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groupsort.operators.grouping import group_sorted_concat
-from groupsort.operators.selection import keep_where
 from groupsort.operators.validation import (
-    distinct_landed_lines,
+    checked_lines,
+    earliest_copies,
     inbox_records,
-    valid_for_job,
-    with_parsed_parts,
+    rejected_lines,
 )
-from groupsort.sources.storage import stable
-from groupsort.sources.text import key_value_lines
-
-
-def checked_inbox(inbox: DataFrame) -> DataFrame:
-    """Distinct landed lines with their parsed parts and a ``valid`` flag."""
-    return with_parsed_parts(distinct_landed_lines(inbox)).withColumn("valid", valid_for_job())
+from groupsort.sources.storage import stored
+from groupsort.sources.tables import write_table
 
 
 def sorted_values_by_job(checked: DataFrame) -> DataFrame:
-    """``(job, key, sorted_values)`` from lines flagged by :func:`checked_inbox`."""
-    return group_sorted_concat(inbox_records(checked), ["job", "key"], "value")
+    """``(job, key, sorted_values)`` from checked lines; copies count once, by ``line_id``."""
+    records = inbox_records(checked, keep=["line_id"]).distinct()
+    return group_sorted_concat(records, ["job", "key"], "value")
 
 
 def inbox_sorted_values(inbox: DataFrame) -> DataFrame:
     """``(job, key STRING, sorted_values STRING)``: one row per job and group of valid lines."""
-    return sorted_values_by_job(checked_inbox(inbox))
+    return sorted_values_by_job(checked_lines(inbox))
 
 
 def run_inbox_jobs(inbox: DataFrame, output_root: str) -> dict[str, str]:
     """Write the quarantine and each job's groups under the new folder ``output_root``.
 
-    ``quarantine/`` holds the rejected lines as Parquet (line_id, job, line,
-    path, first_received_at); ``job=<name>/`` holds that job's
-    ``key<TAB>sorted_values`` lines.  The checked lines are materialized once
-    and feed both outputs.
+    ``quarantine/`` holds the rejected lines as Parquet (line_id, job, path,
+    line, first_received_at); ``groups/job=<name>/`` holds that job's
+    ``key<TAB>sorted_values`` lines.  The checked lines are stored once and
+    feed both outputs.
     """
     root = output_root.rstrip("/")
-    checked = stable(checked_inbox(inbox))
-    quarantine = f"{root}/quarantine"
-    keep_where(
-        checked, ~F.col("valid"), "line_id", "job", "line", "path", "first_received_at"
-    ).write.mode("errorifexists").parquet(quarantine)
-    groups = f"{root}/groups"
-    grouped = sorted_values_by_job(checked)
-    grouped.select("job", key_value_lines(grouped, "key", "sorted_values")["value"]).write.partitionBy(
-        "job"
-    ).mode("errorifexists").text(groups)
+    quarantine, groups = f"{root}/quarantine", f"{root}/groups"
+    checked = stored(checked_lines(inbox), "checked-inbox")
+    write_table(earliest_copies(rejected_lines(checked)), quarantine)
+    line = F.concat_ws("\t", "key", "sorted_values").alias("value")
+    sorted_values_by_job(checked).select("job", line).write.partitionBy("job").mode("errorifexists").text(groups)
     return {"quarantine": quarantine, "groups": groups}

@@ -47,3 +47,14 @@ def stable(df: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root, for one run's tables."""
     return f"{checkpoint_root(spark)}/groupsort-{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table to a new scratch folder and read back.
+
+    Unlike a checkpoint, the table is columnar and of known size, so later
+    steps read only the columns they need and joins can be planned by size.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

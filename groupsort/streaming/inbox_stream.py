@@ -1,21 +1,19 @@
 """The three ordered-grouping jobs, run continuously over landed inbox files.
 
 A Structured Streaming query reads the landing folder; each micro-batch is
-merged into three append-only folders under one state root:
-
-* ``lines/``       valid records ``(line_id, job, key, value)``, partitioned
-  by a hash bucket of ``(job, key)`` so a batch reads back only its buckets;
-* ``quarantine/``  rejected lines with ``line_id``, ``job``, ``line``,
-  ``path`` and arrival time;
-* ``groups/``      versions of ``(job, key, sorted_values)`` for the groups
-  each batch touched; the newest version of a group is current.
-
-Redelivered copies are stored again but counted once (by ``line_id``) when a
-group is recomputed, however many batches apart they arrive, and late rows
-are never dropped: there is no watermark.  A batch that is replayed after a
-restart appends the same rows once more, which changes nothing, so together
-with the query's checkpoint no line is lost or counted twice.  A malformed
-line is quarantined and never stops the stream.
+parsed and appended to two tables under one state root:
+
+* ``records/``     valid records ``(line_id, job, key, value)``;
+* ``quarantine/``  rejected lines with ``line_id``, ``job``, ``path``, ``line``
+  and arrival time.
+
+The groups and the quarantine are built from these tables when they are read,
+so they are current after every batch, and a batch costs the same however long
+the stream has run.  Redelivered copies count once, by ``line_id``, however
+many batches apart they arrive, and late rows are never dropped: there is no
+watermark.  A batch that is replayed after a restart appends the same rows once
+more, which changes nothing, so together with the query's checkpoint no line is
+lost or counted twice.  A malformed line never stops the stream.
 """
 
 from __future__ import annotations
@@ -24,82 +22,37 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from groupsort.operators.grouping import group_sorted_concat
-from groupsort.operators.selection import keep_where
-from groupsort.operators.validation import inbox_records
-from groupsort.plans.inbox import checked_inbox
-from groupsort.sources.versioned import append_version, current_rows, read_or_empty
-
-DEFAULT_BUCKETS = 64
-
-INBOX_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("job", StringType()),
-    StructField("path", StringType()),
-    StructField("line", StringType()),
-    StructField("received_at", TimestampType()),
-])
-RECORDS_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("job", StringType()),
-    StructField("key", StringType()),
-    StructField("value", IntegerType()),
-    StructField("bucket", IntegerType()),
-])
-GROUPS_SCHEMA = StructType([
-    StructField("job", StringType()),
-    StructField("key", StringType()),
-    StructField("sorted_values", StringType()),
-])
-QUARANTINE_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("job", StringType()),
-    StructField("line", StringType()),
-    StructField("path", StringType()),
-    StructField("first_received_at", TimestampType()),
-])
-
-
-def merge_inbox_batch(batch: DataFrame, state_root: str, batch_id: int = 0,
-                      buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of landed rows into the state folders (see the module notes)."""
-    spark = batch.sparkSession
+from groupsort.operators.validation import (
+    checked_lines,
+    earliest_copies,
+    inbox_records,
+    rejected_lines,
+)
+from groupsort.sources.appended import append_rows, appended_rows
+
+INBOX_SCHEMA = (
+    StructType().add("line_id", "long").add("job", "string").add("path", "string").add("line", "string")
+    .add("received_at", "timestamp")
+)
+RECORDS_SCHEMA = StructType().add("line_id", "long").add("job", "string").add("key", "string").add("value", "integer")
+
+
+def merge_inbox_batch(batch: DataFrame, state_root: str) -> None:
+    """Add one batch of landed rows to the state tables (see the module notes)."""
     root = state_root.rstrip("/")
-    checked = checked_inbox(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keep_where(
-            checked, ~F.col("valid"), "line_id", "job", "line", "path", "first_received_at"
-        ).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{root}/quarantine")
-        recs = inbox_records(checked, keep=["line_id"]).withColumn(
-            "bucket", F.pmod(F.hash("job", "key"), F.lit(buckets))
-        )
-        recs.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
-        touched = recs.select("job", "key", "bucket").distinct()
-        touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-        if not touched_buckets:
-            return
-        stored = read_or_empty(spark, f"{root}/lines", RECORDS_SCHEMA)
-        candidates = stored.where(F.col("bucket").isin(touched_buckets)).join(
-            touched.select("job", "key"), ["job", "key"], "left_semi"
-        )
-        once = candidates.select("line_id", "job", "key", "value").distinct()
-        append_version(group_sorted_concat(once, ["job", "key"], "value"), f"{root}/groups")
+        append_rows(rejected_lines(checked), f"{root}/quarantine")
+        append_rows(inbox_records(checked, keep=["line_id"]), f"{root}/records")
     finally:
         checked.unpersist()
 
 
 def start_inbox_stream(spark: SparkSession, landing: str, state_root: str,
-                       files_per_batch: int = 1, available_now: bool = True,
-                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the continuous jobs over the Parquet files landing in ``landing``.
 
     Progress is kept in ``state_root/progress``; starting again with the same
@@ -116,7 +69,7 @@ def start_inbox_stream(spark: SparkSession, landing: str, state_root: str,
     writer = (
         source.writeStream
         .option("checkpointLocation", f"{root}/progress")
-        .foreachBatch(lambda df, batch_id: merge_inbox_batch(df, root, batch_id, buckets))
+        .foreachBatch(lambda df, batch_id: merge_inbox_batch(df, root))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -124,12 +77,10 @@ def start_inbox_stream(spark: SparkSession, landing: str, state_root: str,
 
 def stream_groups(spark: SparkSession, state_root: str) -> DataFrame:
     """The current result: ``(job, key, sorted_values)`` after the last merged batch."""
-    return current_rows(spark, f"{state_root.rstrip('/')}/groups", GROUPS_SCHEMA, ["job", "key"])
+    records = appended_rows(spark, f"{state_root.rstrip('/')}/records", RECORDS_SCHEMA)
+    return group_sorted_concat(records.distinct(), ["job", "key"], "value")
 
 
 def stream_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
     """The quarantined lines so far, each ``line_id`` once with its earliest arrival."""
-    rows = read_or_empty(spark, f"{state_root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA)
-    return rows.groupBy("line_id", "job", "path", "line").agg(
-        F.min("first_received_at").alias("first_received_at")
-    )
+    return earliest_copies(appended_rows(spark, f"{state_root.rstrip('/')}/quarantine", INBOX_SCHEMA))

@@ -1,46 +1,34 @@
 """Merge each day's landed integer-pair lines into a kept table of sorted values per key.
 
-State lives in two append-only folders under one root:
-
-* ``lines/``  every valid line ever merged, ``(line_id, key, value, day)``,
-  partitioned by a hash bucket of the key so a merge reads only the buckets
-  its keys fall in.  A line merged twice (a rerun, or a redelivered copy on
-  another day) is stored twice and counted once, on its earliest day.
-* ``kept/``   versions of ``(key, sorted_values, last_day)``; a merge appends
-  rows for the keys its batch touches and no others.
-
-So the kept table does not depend on the order the days are merged in, and
-merging a day again leaves it unchanged.
+A merge parses the day's lines and appends the typed records, ``(line_id, key,
+value, day)``; it shuffles nothing and reads nothing kept earlier.  The table
+of sorted values is built from the records when it is read: a line that was
+merged more than once (a rerun day, or a copy delivered on another day) counts
+once, on its earliest day.
+
+So the kept table does not depend on the order of the merges, on any clock, or
+on whether a merge was repeated after a failure.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from groupsort.operators.grouping import join_runs, value_runs
+from groupsort.operators.grouping import join_runs
 from groupsort.operators.selection import keep_where
 from groupsort.operators.validation import INT_JOB, int_line_ok, with_parsed_parts
+from groupsort.sources.appended import append_rows, appended_rows
 from groupsort.sources.storage import scratch_folder
-from groupsort.sources.versioned import append_version, current_rows, read_or_empty
 
-DEFAULT_BUCKETS = 64
 _MICROS_PER_DAY = 86_400_000_000
 
-LINES_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("key", IntegerType()),
-    StructField("value", IntegerType()),
-    StructField("day", DateType()),
-    StructField("bucket", IntegerType()),
-])
-KEPT_SCHEMA = StructType([
-    StructField("key", IntegerType()),
-    StructField("sorted_values", StringType()),
-    StructField("last_day", DateType()),
-])
+RECORDS_SCHEMA = StructType().add("line_id", "long").add("key", "integer").add("value", "integer").add("day", "date")
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -49,80 +37,56 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def valid_int_lines(landed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``(line_id, key, value, day, bucket)`` of a batch's valid, non-blank 'int' lines.
-
-    Copies within the batch count once, on the day of their earliest arrival.
-    """
-    rows = landed.where(F.col("job") == INT_JOB)
-    earliest = rows.groupBy("line_id", "line").agg(F.min("received_at").alias("received_at"))
-    parts = with_parsed_parts(earliest)
-    ok = int_line_ok() & (F.col("_ntok") > 0)
+def valid_int_lines(landed: DataFrame) -> DataFrame:
+    """``(line_id, key, value, day)`` of the valid, non-blank 'int' lines; copies stay."""
+    parts = with_parsed_parts(landed.where(F.col("job") == INT_JOB))
     return keep_where(
-        parts, ok,
+        parts, int_line_ok() & (F.col("_ntok") > 0),
         "line_id",
         F.col("_int1").alias("key"),
         F.coalesce(F.col("_int2"), F.lit(0)).alias("value"),
         utc_day("received_at").alias("day"),
-        F.pmod(F.hash(F.col("_int1")), F.lit(buckets)).alias("bucket"),
     )
 
 
-def recompute_keys(lines: DataFrame) -> DataFrame:
-    """``(key, sorted_values, last_day)`` from stored lines, each line_id once on its first day."""
-    once = lines.groupBy("line_id", "key", "value").agg(F.min("day").alias("day"))
-    runs = value_runs(once, "key", "value")
-    last = once.groupBy("key").agg(F.max("day").alias("last_day"))
-    return runs.join(last, "key").select("key", join_runs("runs").alias("sorted_values"), "last_day")
+def merge_day(landed: DataFrame, state_root: str) -> None:
+    """Merge one day's landed rows, or those of any other span, into the kept table."""
+    append_rows(valid_int_lines(landed), f"{state_root.rstrip('/')}/records")
+
+
+def kept_table(spark: SparkSession, state_root: str) -> DataFrame:
+    """``(key, sorted_values, last_day)``: one row per key with all values merged so far."""
+    records = appended_rows(spark, f"{state_root.rstrip('/')}/records", RECORDS_SCHEMA)
+    once = records.groupBy("line_id", "key", "value").agg(F.min("day").alias("day"))
+    counted = once.groupBy("key", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("day"))
+    grouped = counted.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("v", "n"))).alias("runs"), F.max("day").alias("last_day")
+    )
+    return grouped.select("key", join_runs("runs").alias("sorted_values"), "last_day")
 
 
-def merge_day(spark: SparkSession, landed: DataFrame, state_root: str,
-              buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge one batch of landed rows (typically one day's) into the kept table.
+def by_day(landed: DataFrame) -> Iterator[DataFrame]:
+    """The landed rows of each UTC day; rows without an arrival time come as one more part.
 
-    Returns the number of key buckets the batch touched.  Only keys present
-    among the batch's valid lines get a new row; every other key keeps its
-    current row.  The bucket list (at most ``buckets`` numbers) prunes the
-    stored lines to the folders those keys live in.
+    Each part is a range of ``received_at``, which the Parquet scan can skip by.
     """
-    root = state_root.rstrip("/")
-    new = valid_int_lines(landed, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(f"{root}/lines")
-        touched = new.select("key", "bucket").distinct()
-        touched_buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-        if not touched_buckets:
-            return 0
-        stored = read_or_empty(spark, f"{root}/lines", LINES_SCHEMA)
-        candidates = stored.where(F.col("bucket").isin(touched_buckets)).join(
-            touched.select("key"), "key", "left_semi"
+    start = lambda day: F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * _MICROS_PER_DAY))
+    arrived = F.col("received_at")
+    for (day,) in landed.select(utc_day(arrived)).distinct().collect():
+        yield landed.where(
+            arrived.isNull() if day is None else (arrived >= start(day)) & (arrived < start(day + timedelta(days=1)))
         )
-        append_version(recompute_keys(candidates), f"{root}/kept")
-        return len(touched_buckets)
-    finally:
-        new.unpersist()
-
-
-def kept_table(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current kept table: one row per key with its latest merged values."""
-    return current_rows(spark, f"{state_root.rstrip('/')}/kept", KEPT_SCHEMA, ["key"])
 
 
 def upsert_all_days(spark: SparkSession, landed: DataFrame, state_root: str | None = None,
-                    batch: str = "month") -> DataFrame:
-    """Merge every landed 'int' line, batch by batch in time order, and return the kept table.
+                    merges_at_once: int = 8) -> DataFrame:
+    """Merge every landed 'int' line, day by day, and return the kept table.
 
-    ``batch`` is ``"day"`` or ``"month"``: how many calendar days one merge
-    takes.  A fresh state folder under the checkpoint root is used unless
-    ``state_root`` is given.
+    The days' merges don't depend on each other, so some run side by side.  A
+    fresh state folder under the checkpoint root is used unless ``state_root``
+    is given.
     """
     root = state_root or scratch_folder(spark, "upsert")
-    unit = utc_day("received_at")
-    if batch == "month":
-        unit = F.trunc(unit, "month")
-    elif batch != "day":
-        raise ValueError("batch must be 'day' or 'month'")
-    tagged = landed.withColumn("_batch", unit)
-    for (b,) in tagged.select("_batch").distinct().orderBy("_batch").collect():
-        merge_day(spark, tagged.where(F.col("_batch") == F.lit(b)).drop("_batch"), root)
+    with ThreadPoolExecutor(merges_at_once) as pool:
+        list(pool.map(lambda day: merge_day(day, root), by_day(landed)))
     return kept_table(spark, root)

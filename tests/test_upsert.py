@@ -1,11 +1,10 @@
-"""The daily merge: idempotent reruns, order independence, untouched keys left alone."""
+"""The daily merge: idempotent reruns, order independence, earlier merges left alone."""
 
 from __future__ import annotations
 
 import datetime
-import glob
 
-from groupsort.streaming.upsert import kept_table, merge_day
+from groupsort.streaming.upsert import kept_table, merge_day, upsert_all_days
 
 DAY1 = datetime.datetime(2026, 2, 1, 10, 0, 0)
 DAY2 = datetime.datetime(2026, 2, 2, 23, 30, 0)
@@ -38,23 +37,29 @@ EXPECTED = [
 def test_merge_in_order_and_rerun(spark, scratch):
     root = f"{scratch}/state"
     for name in ("d1", "d2", "d3"):
-        merge_day(spark, _df(spark, BATCHES[name]), root)
+        merge_day(_df(spark, BATCHES[name]), root)
     assert _table(spark, root) == EXPECTED
-    merge_day(spark, _df(spark, BATCHES["d2"]), root)
+    merge_day(_df(spark, BATCHES["d2"]), root)
     assert _table(spark, root) == EXPECTED
 
 
 def test_merge_order_does_not_matter(spark, scratch):
     root = f"{scratch}/state"
     for name in ("d3", "d2", "d1", "d1"):
-        merge_day(spark, _df(spark, BATCHES[name]), root)
+        merge_day(_df(spark, BATCHES[name]), root)
     assert _table(spark, root) == EXPECTED
 
 
-def test_untouched_keys_are_not_rewritten(spark, scratch):
-    root = f"{scratch}/state"
-    merge_day(spark, _df(spark, BATCHES["d1"]), root)
-    merge_day(spark, _df(spark, BATCHES["d3"]), root)
-    versions = sorted(glob.glob(f"{root}/kept/version=*"))
-    last = spark.read.parquet(versions[-1]).collect()
-    assert [r["key"] for r in last] == [3]
+def test_a_merge_leaves_earlier_ones_alone(spark, tmp_path):
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    merge_day(_df(spark, BATCHES["d1"]), str(tmp_path))
+    before = files()
+    merge_day(_df(spark, BATCHES["d3"]), str(tmp_path))
+    assert before.items() < files().items()
+
+
+def test_all_days_at_once(spark):
+    rows = [row for batch in BATCHES.values() for row in batch]
+    undated = (9, "int", "4 4", None)
+    got = sorted(tuple(r) for r in upsert_all_days(spark, _df(spark, [*rows, undated])).collect())
+    assert got == [*EXPECTED, (4, "4", None)]
