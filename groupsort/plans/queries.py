@@ -8,11 +8,14 @@ only where a step must materialize (global ranks, incremental merges).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groupsort.functions.formatting import year_month_label
-from groupsort.operators import grouping, ingest, ordering, validation
+from groupsort.functions.formatting import utf16_sort_key, year_month_label
+from groupsort.operators import grouping, ingest, ordering, reports, validation
+from groupsort.operators.selection import keep_where
 from groupsort.plans import inbox as inbox_plan
 from groupsort.plans import jobs, runs
 from groupsort.sources.storage import scratch_folder
@@ -143,6 +146,41 @@ def preflight_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cluster_int_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of every integer key as a row with its place, by key, then place."""
+    return reports.place_in_groups(ingest_int_pairs(spark, folder))
+
+
+def cluster_string_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of every text key as a row with its place, by key in UTF-16 order, then place."""
+    return reports.place_in_groups(ingest_string_pairs(spark, folder), [utf16_sort_key("key")])
+
+
+def largest_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's 100 groups with the longest value lists; lines the job would reject are left out."""
+    tables = {"pair_lines": validation.INT_JOB, "token_lines": validation.STRING_JOB, "reading_lines": validation.TEMP_JOB}
+    records = [
+        validation.inbox_records(validation.checked_lines(
+            read_table(spark, folder, table, "line").withColumn("job", F.lit(job)))).withColumn("table_name", F.lit(table))
+        for table, job in tables.items()
+    ]
+    return reports.largest_groups(reduce(DataFrame.unionByName, records))
+
+
+def monthly_temperature_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's range and median, and its departure from the month's normal over all years."""
+    return reports.monthly_report(ingest_temperatures(spark, folder))
+
+
+def place_landed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid landed reading's place among the archive's temperatures of its calendar month."""
+    inbox = read_table(spark, folder, "inbox_lines", "line_id", "job", "line").where(F.col("job") == validation.TEMP_JOB)
+    parsed = validation.checked_lines(inbox)
+    landed = keep_where(parsed, F.col("valid"), "line_id", F.col("_year").alias("year"), F.col("_month").alias("month"),
+                        F.col("_temp").alias("temp")).distinct()
+    return reports.place_readings(landed, ingest_temperatures(spark, folder))
+
+
 def validate_inbox_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(line_id, job, valid)`` for every distinct landed line."""
     return validation.validate_inbox_lines(_inbox(spark, folder))

@@ -30,6 +30,11 @@ STATEMENTS = {
     "sort_by_string_key": "string_key_ranks",
     "secondary_sort": "month_temperature_ranks",
     "cluster_readings": "temperature_records",
+    "cluster_int_pairs": "int_key_value_places",
+    "cluster_string_pairs": "string_key_value_places",
+    "largest_groups": "longest_value_lists",
+    "monthly_temperature_report": "monthly_departures",
+    "place_landed_readings": "landed_reading_places",
     "group_sorted_values": "int_key_value_arrays",
     "group_sorted_temperatures": "monthly_temperature_arrays",
     "group_sorted_string_values": "string_key_value_arrays",
