@@ -22,6 +22,7 @@ _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 _K1, _B = 1.2, 0.75
 _BLOCK = 8  # items in a block of postings
+_SEQUENCE = 3  # words in a sequence that documents and items are compared by
 MATCH_SCHEMA = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -29,8 +30,19 @@ def tokens(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _sequences(words: list[str], n: int = 3) -> set[tuple[str, ...]]:
-    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
+def _sequences(words: list[str], n: int) -> set[tuple[str, ...]]:
+    return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+
+def _question_and_answer(text: str, words: list[str]) -> tuple[list[str], list[str]]:
+    """The last sentence is the answer, what stands before it the question; without one of them, both are the whole.
+
+    A part of one or two words takes in its neighbours, so that it fills a sequence.
+    """
+    n = len(tokens(_SENTENCE.split(text.strip())[-1]))
+    if n in (0, len(words)):
+        return words, words
+    return words[:max(_SEQUENCE, len(words) - n)], words[-max(_SEQUENCE, n):]
 
 
 class ItemIndex:
@@ -48,10 +60,8 @@ class ItemIndex:
         self.longest = max((len(w) for _, w, _ in parsed), default=1)
         self.parts = []
         for _, words, text in parsed:
-            # The last sentence is the answer, what stands before it the question.
-            *question, answer = _SENTENCE.split(text.strip())
-            whole = _sequences(words)
-            self.parts.append((_sequences(tokens(" ".join(question))) or whole, _sequences(tokens(answer)) or whole))
+            width = min(_SEQUENCE, len(words))
+            self.parts.append((width, [_sequences(part, width) for part in _question_and_answer(text, words)]))
         counts = [Counter(w) for _, w, _ in parsed]
         found_in = Counter(w for c in counts for w in c)
         mean = sum(len(w) for _, w, _ in parsed) / max(1, len(parsed))
@@ -111,10 +121,11 @@ class ItemIndex:
             best[n] = max(score, best.get(n, 0.0))
         if not best:
             return []
-        held = _sequences(words)
+        held = {width: _sequences(words, width) for width in {self.parts[n][0] for n in best}}
         found = []
         for n, score in sorted(best.items()):
-            question, answer = (len(part & held) / len(part) for part in self.parts[n])
+            width, parts = self.parts[n]
+            question, answer = (len(part & held[width]) / len(part) for part in parts)
             if question >= overlap and answer >= overlap:
                 found.append((self.ids[n], min(score, 1.0), question, answer))
         return found
@@ -127,7 +138,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.7, leas
 
     An item is found when a passage reaches ``least_score`` of the BM25 score
     that the item's own text would, and the document holds ``least_overlap``
-    of the three-word sequences of its question and of its answer.
+    of the three-word sequences of its question and of its answer.  An item of
+    one or two words is found wherever they stand in a row.
 
     Tasks hold an index of at most ``items_at_once`` items; a larger benchmark
     is split, and the documents are read once for each part.  Null and empty

@@ -46,6 +46,18 @@ def test_leaks_are_found_anywhere_and_clean_texts_stay(spark, documents):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 6, None], key=str)
 
 
+def test_items_with_short_questions_and_answers_are_found():
+    pick = random.Random(3)
+    long, before, after = sentence(pick, 12), sentence(pick, 80), sentence(pick, 80)
+    # Made-up items: a short part stands before or after a long one, or alone.
+    for question, answer in [(long, "Xa."), (long, "Xa xe."), ("Xa?", long), ("Xa xe?", long), ("Xa?", "Xe."), ("Xa xe.", "")]:
+        item = f"{question} {answer}"
+        index = ItemIndex([(1, item), (2, sentence(pick, 20))])
+        assert [m[0] for m in index.matches(f"{before} {item} {after}", 0.7, 0.8)] == [1], item
+        for part in (question, answer) if answer else ("Xe xa.",):
+            assert index.matches(f"{before} {part} {after}", 0.7, 0.8) == [], part
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents([(1, "a b c")]), none).count() == 0
