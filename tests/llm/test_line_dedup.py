@@ -7,17 +7,16 @@ from groupsort.llm.line_dedup import drop_repeated_lines
 
 def brute_force(rows, least):
     """Delete every later copy of every run, trying all pairs of starts."""
-    seqs = {i: [(n, x.strip()) for n, x in enumerate(t.split("\n")) if x.strip()] for i, t in rows}
+    seqs = {i: t.split() for i, t in rows}
     starts = [(i, p) for i in sorted(seqs) for p in range(len(seqs[i]))]
     gone = {i: set() for i in seqs}
     for a in range(len(starts)):
         for b in range(a):
             (i, p), (j, q) = starts[a], starts[b]
-            n = words = 0
-            while p + n < len(seqs[i]) and q + n < len(seqs[j]) and seqs[i][p + n][1] == seqs[j][q + n][1]:
-                words += len(seqs[i][p + n][1].split())
+            n = 0
+            while p + n < len(seqs[i]) and q + n < len(seqs[j]) and seqs[i][p + n] == seqs[j][q + n]:
                 n += 1
-                if words >= least:  # a run that overlaps its first copy is a copy beyond it only
+                if n >= least:  # a run that overlaps its first copy is a copy beyond it only
                     gone[i].update(range(max(p, q + n) if i == j else p, p + n))
     return gone, seqs
 
@@ -33,8 +32,7 @@ def test_equals_brute_force(documents, seed):
     gone, seqs = brute_force(rows, 6)
     got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows), 6).collect()}
     for i, _ in rows:
-        want = [line for p, (_, line) in enumerate(seqs[i]) if p not in gone[i]]
-        assert [x.strip() for x in got[i].split("\n") if x.strip()] == want
+        assert got[i].split() == [word for p, word in enumerate(seqs[i]) if p not in gone[i]]
 
 
 def test_passages_copies_and_odd_rows(documents):
@@ -52,5 +50,20 @@ def test_passages_copies_and_odd_rows(documents):
     assert got == sorted(((i, want.get(i, t)) for i, t in rows), key=str)
 
 
+def test_passages_that_start_or_end_inside_a_line(documents):
+    passage = " ".join(f"word{n}" + "\n" * (n % 20 == 19) for n in range(50))
+    rows = [
+        (1, f"a1 {passage} c1"), (2, f"a2 b2 {passage} c2 d2"), (3, f"a3\n  {passage} c3\nd3"), (4, f"a4\nb4 {passage} \n\nd4"),
+        (5, f"{passage} c5"), (6, f"a6 {passage}"), (7, f"a7\n\n {passage}\t\n\nd7\n"), (8, f"a8 {passage[:-1]}"),
+        (9, f"a9 {passage} b9 {passage} c9\n"),
+    ]
+    got = {r.doc_id: (r.text, [tuple(x) for x in r.removed_runs]) for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got == {
+        1: (rows[0][1], []), 2: ("a2 b2 c2 d2", [(2, 51)]), 3: ("a3\n  c3\nd3", [(1, 50)]), 4: ("a4\nb4\n\nd4", [(2, 51)]),
+        5: ("c5", [(0, 49)]), 6: ("a6", [(1, 50)]), 7: ("a7\n\n\nd7\n", [(1, 50)]), 8: (rows[7][1], []),
+        9: ("a9 b9 c9\n", [(1, 50), (52, 101)]),
+    }
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).count() == 0
