@@ -102,8 +102,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5, ro
     ``rule`` is the strongest rule that fits, else null; its verdict holds.
     Other pages are blocked when their host's distrust exceeds ``max_distrust``
     of its trust and distrust together; a host that neither reaches is allowed.
-    A host seeds trust by its share of all pages that rules allow, and distrust
-    by its share of all blocked ones.
+    A host seeds trust by its share of all pages that rules allow.  It seeds
+    distrust only when rules block more than ``max_distrust`` of its own pages,
+    by its share of the blocked pages of all such hosts.
 
     A null or malformed URL has empty host and path, fits no rule and is
     allowed.  Null html names no hosts.  Repeated rows and keys each give a
@@ -116,8 +117,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5, ro
     ruled = parsed.join(host_rules(hosts, rules), "host", "left").select(
         "_key", "host", "path", first["rule"].alias("rule"), first["verdict"].alias("_by_rule"))
 
-    kind = F.when(F.col("_by_rule") == "allow", "trust").when(F.col("_by_rule") == "block", "distrust")
-    judged = ruled.groupBy("host", kind.alias("kind")).agg(F.count("*").alias("n")).where("kind IS NOT NULL")
+    pages_by = lambda verdict: F.count_if(F.col("_by_rule") == verdict)
+    # A blocked section says little about a host that has more pages elsewhere.
+    blocked = F.when(pages_by("block") > max_distrust * F.count("*"), pages_by("block"))
+    counted = ruled.groupBy("host").agg(pages_by("allow").alias("trust"), blocked.alias("distrust"))
+    judged = counted.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "n")).where("n > 0")
     totals = judged.groupBy("kind").agg(F.sum("n").alias("_all"))
     seeds = stable(judged.join(totals, "kind").select("host", "kind", (F.col("n") / F.col("_all")).alias("seed")))
     links = host_links(pages.select(host.alias("host"), "html"), hosts)

@@ -42,6 +42,14 @@ def test_distrust_runs_back_along_links_and_trust_forward(spark):
     assert got[5].trust == pytest.approx(0.15 * 0.85)
 
 
+def test_a_blocked_section_does_not_block_the_rest_of_a_larger_host(spark):
+    paths = {"large.net": ["/es/1", "/en/1", "/en/2", "/de/1"], "half.net": ["/fr/1", "/en/1"], "most.net": ["/es/1", "/fr/1", "/en/1"]}
+    urls = [f"http://{host}{path}" for host, found in paths.items() for path in found]
+    got = judged(spark, [(i, url, "") for i, url in enumerate(urls)])
+    blocked = {urls[i] for i, r in got.items() if r.verdict == "block"}
+    assert blocked == {u for u in urls if "/es/" in u or "/fr/" in u} | {"http://most.net/en/1"}
+
+
 def test_repeated_rows_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", "", 0, 0)] * 2, SCHEMA)
     assert judge_urls(pages, rule_table(spark, SITE_RULES)).count() == 2
