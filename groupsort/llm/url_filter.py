@@ -69,8 +69,12 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return counted.join(hosts.select(F.col("host").alias("target")), "target", "left_semi")
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """``(host, trust, distrust)`` after ``rounds`` rounds of personalised PageRank.
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float, damping: float) -> DataFrame:
+    """``(host, trust, distrust)`` by personalised PageRank.
+
+    Rounds are repeated until none of the scores changes by more than
+    ``tolerance`` of itself.  A host that is reached for the first time changes
+    by its whole score, so every host that links lead to is reached.
 
     ``seeds`` holds the starting shares ``(host, kind, seed)`` for the kinds
     ``trust`` and ``distrust``; trust follows links, distrust runs against
@@ -85,17 +89,19 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int, damping: float) -> D
         "kind", F.col("from").alias("host"), "to", (F.col("links") / F.col("_all")).alias("share")))
     start = seeds.select("host", "kind", (F.col("seed") * (1 - damping)).alias("score"))
     scores = seeds.select("host", "kind", F.col("seed").alias("score"))
-    if edges.isEmpty():
-        rounds = 0
-    for _ in range(rounds):
+    moving = not edges.isEmpty()
+    while moving:
         passed = scores.join(edges, ["kind", "host"]).select(
             F.col("to").alias("host"), "kind", (F.col("score") * F.col("share") * damping).alias("score"))
-        scores = stable(passed.unionByName(start).groupBy("host", "kind").agg(F.sum("score").alias("score")))
+        before = scores.select("host", "kind", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        scores = stable(passed.unionByName(start).withColumn("before", F.lit(0.0)).unionByName(before)
+                        .groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("before").alias("before")))
+        moving = not scores.where(F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")).isEmpty()
     amount = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0))
     return scores.groupBy("host").agg(amount("trust").alias("trust"), amount("distrust").alias("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5, rounds: int = 10,
+def judge_urls(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5, tolerance: float = 1e-4,
                damping: float = 0.85, key: str = "page_id") -> DataFrame:
     """``(key, host, path, rule, verdict, trust, distrust)`` for every row of ``pages``.
 
@@ -127,7 +133,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, max_distrust: float = 0.5, ro
     seeds = stable(judged.join(totals, "kind").select("host", "kind", (F.col("n") / F.col("_all")).alias("seed")))
     links = host_links(pages.select(host.alias("host"), "html"), hosts)
 
-    scores = spread(seeds, links, rounds, damping)
+    scores = spread(seeds, links, tolerance, damping)
     trust, distrust = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("trust", "distrust"))
     by_host = F.when(distrust > max_distrust * (trust + distrust), "block").otherwise("allow")
     return ruled.join(scores, "host", "left").select(

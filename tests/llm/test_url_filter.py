@@ -42,6 +42,16 @@ def test_distrust_runs_back_along_links_and_trust_forward(spark):
     assert got[5].trust == pytest.approx(0.15 * 0.85)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain_and_settles_in_a_circle(spark):
+    rules = [("h0.org", "", "block")]
+    chain = [(i, f"http://h{i}.org/", f"see h{i - 1}.org") for i in range(1, 14)]
+    got = judged(spark, [(0, "http://h0.org/", ""), *chain], rules)
+    assert {r.verdict for r in got.values()} == {"block"}
+    assert got[13].distrust == pytest.approx(0.15 * 0.85**13)
+    got = judged(spark, [(0, "http://h0.org/", "see h1.org"), (1, "http://h1.org/", "see h0.org")], rules)
+    assert got[0].distrust == pytest.approx(0.15 / (1 - 0.85**2), rel=1e-3)
+
+
 def test_a_blocked_section_does_not_block_the_rest_of_a_larger_host(spark):
     paths = {"large.net": ["/es/1", "/en/1", "/en/2", "/de/1"], "half.net": ["/fr/1", "/en/1"], "most.net": ["/es/1", "/fr/1", "/en/1"]}
     urls = [f"http://{host}{path}" for host, found in paths.items() for path in found]
