@@ -45,31 +45,51 @@ def _question_and_answer(text: str, words: list[str]) -> tuple[list[str], list[s
     return words[:max(_SEQUENCE, len(words) - n)], words[-max(_SEQUENCE, n):]
 
 
+class ItemStatistics:
+    """What the weights of words depend on, over all items of a benchmark."""
+
+    def __init__(self):
+        self.items = self.words = 0
+        self.longest = 1
+        self.found_in: Counter[str] = Counter()  # items that hold each word
+
+    def add(self, items: list[tuple[int, str]]) -> ItemStatistics:
+        for _, text in items:
+            words = tokens(text)
+            self.items += bool(words)
+            self.words += len(words)
+            self.longest = max(self.longest, len(words))
+            self.found_in.update(set(words))
+        return self
+
+
 class ItemIndex:
     """BM25 postings of benchmark items, with the largest weight of each word in each block of items.
 
     A weight is the word's share of the score that the item's own text would
-    reach, so scores run from 0 to 1 for long and short items alike.
+    reach, so scores run from 0 to 1 for long and short items alike.  An index
+    of a part of the items needs the statistics of all of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
+        overall = statistics or ItemStatistics().add(items)
         # Items of similar length share a block, which keeps the blocks' bounds tight.
         parsed = sorted(((i, tokens(t), t) for i, t in items), key=lambda x: (len(x[1]), x[0]))
         parsed = [x for x in parsed if x[1]]
         self.ids = [i for i, _, _ in parsed]
-        self.longest = max((len(w) for _, w, _ in parsed), default=1)
+        self.longest = overall.longest
         self.parts = []
         for _, words, text in parsed:
             width = min(_SEQUENCE, len(words))
             self.parts.append((width, [_sequences(part, width) for part in _question_and_answer(text, words)]))
         counts = [Counter(w) for _, w, _ in parsed]
-        found_in = Counter(w for c in counts for w in c)
-        mean = sum(len(w) for _, w, _ in parsed) / max(1, len(parsed))
+        found_in = overall.found_in
+        mean = overall.words / max(1, overall.items)
         postings = defaultdict(list)
         for n, c in enumerate(counts):
             norm = _K1 * (1 - _B + _B * sum(c.values()) / mean)
             weight = {
-                w: np.log1p((len(parsed) - found_in[w] + 0.5) / (found_in[w] + 0.5)) * k * (_K1 + 1) / (k + norm)
+                w: np.log1p((overall.items - found_in[w] + 0.5) / (found_in[w] + 0.5)) * k * (_K1 + 1) / (k + norm)
                 for w, k in c.items()
             }
             own = sum(weight.values())
@@ -142,18 +162,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.7, leas
     one or two words is found wherever they stand in a row.
 
     Tasks hold an index of at most ``items_at_once`` items; a larger benchmark
-    is split, and the documents are read once for each part.  Null and empty
+    is split, and the documents are read once for each part, with the same
+    scores.  Null and empty
     texts match nothing and items without words are never found.  Repeated
     rows each give their matches; other columns are not read.
     """
     n = items.count()
     parts = max(1, -(-n // items_at_once))
-    result = None
-    for part in range(parts):
+
+    def rows(part: int) -> list[tuple[int, str]]:
         mine = items.where(F.pmod(F.xxhash64(item, "text"), F.lit(parts)) == part) if parts > 1 else items
-        rows = [(r[0], r[1] or "") for r in mine.select(F.col(item).cast("long"), "text").distinct().collect()
+        return [(r[0], r[1] or "") for r in mine.select(F.col(item).cast("long"), "text").distinct().collect()
                 if r[0] is not None]
-        found = _search_all(docs.select(F.col(key), F.col(text).alias("text")), ItemIndex(rows), least_score, least_overlap)
+
+    statistics = None
+    if parts > 1:
+        statistics = ItemStatistics()
+        for part in range(parts):
+            statistics.add(rows(part))
+    result = None
+    for part in range(parts):
+        index = ItemIndex(rows(part), statistics)
+        found = _search_all(docs.select(F.col(key), F.col(text).alias("text")), index, least_score, least_overlap)
         result = found if result is None else result.unionByName(found)
     return result
 

@@ -58,6 +58,17 @@ def test_items_with_short_questions_and_answers_are_found():
             assert index.matches(f"{before} {part} {after}", 0.7, 0.8) == [], part
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_split(spark, documents):
+    pick = random.Random(4)
+    items = [(i, f"{sentence(pick, pick.randint(8, 30))} {sentence(pick, 6)}") for i in range(40)]
+    # Made-up partial copies: every item without its first two words.
+    docs = documents([(i, f"{sentence(pick, 50)} {text.split(' ', 2)[2]}") for i, text in items])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, split = ({(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(
+        docs, benchmark, least_overlap=0.5, items_at_once=n).collect()} for n in (1_000, 10))
+    assert whole and split == whole
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents([(1, "a b c")]), none).count() == 0
