@@ -208,6 +208,8 @@ def _search_all(texts: DataFrame, index: ItemIndex, least: float, overlap: float
     return texts.mapInArrow(search, f"`{key}` {texts.schema[0].dataType.simpleString()}, {MATCH_SCHEMA}")
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; those with a null key stay."""
-    return docs.join(find_leaks(docs, items, key=key, **settings).select(key).distinct(), key, "left_anti").select(*docs.columns)
+def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item, whether their key is null, repeated or neither."""
+    row = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    leaks = find_leaks(docs.select(row.alias("_row"), F.col(text).alias("text")), items, key="_row", **settings)
+    return docs.withColumn("_row", row).join(leaks.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)

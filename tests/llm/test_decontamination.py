@@ -35,6 +35,7 @@ def test_leaks_are_found_anywhere_and_clean_texts_stay(spark, documents):
     rows = [
         (0, filler[0]), (1, f"{filler[1]} {items[3][1].upper()}\n{filler[2]}"), (2, items[7][1]), (3, None), (4, ""),
         (5, f"{items[4][1]} {filler[3]} {items[5][1]}"), (6, f"{filler[4]} {question_only}"), (None, items[1][1]), (2, items[7][1]),
+        (None, filler[5]), (2, filler[0]),
     ]
     docs = documents(rows).selectExpr("*", "'x' AS item_id", "0 AS score")
     for at_once in (1_000, 20):
@@ -43,7 +44,8 @@ def test_leaks_are_found_anywhere_and_clean_texts_stay(spark, documents):
             [(1, 3), (2, 7), (2, 7), (5, 4), (5, 5), (None, 1)], key=str)
     kept = drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([0, 3, 4, 6, None], key=str)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [rows[0], rows[3], rows[4], rows[6], (None, filler[5]), (2, filler[0])], key=str)
 
 
 def test_items_with_short_questions_and_answers_are_found():
