@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from groupsort.llm.decontamination import find_leaks
 from groupsort.llm.line_dedup import drop_repeated_lines
+from groupsort.llm.main_text import extract_main_text
 from groupsort.llm.mixing import mix_to_targets
 from groupsort.llm.near_duplicates import similar_texts
 from groupsort.llm.quality import fit_quality, quality_score
+from groupsort.llm.token_alignment import align_tokens
 from groupsort.llm.token_counts import count_tokens, default_tokenizer_file, fresh_cache
 from groupsort.llm.toxicity import fit_toxicity, toxicity_score
 from groupsort.llm.url_filter import judge_urls, rule_table
@@ -93,3 +95,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     return find_leaks(docs, read_table(spark, folder, "benchmark", "item_id", "text"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages", "page_id", "url", "html"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens correspond to a word-piece tokenizer's in every document."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    return align_tokens(docs, default_tokenizer_file(), default_tokenizer_file("piece_bpe_32k.model"))
