@@ -1,16 +1,12 @@
-"""Delete passages that repeat words already seen elsewhere in the corpus.
-
-A repeated passage may start and end anywhere, also inside a line.  It is a
-run of windows of ``least_words`` words that each occur earlier too, so
-deleting every later copy of a window deletes all of them, at full length.
-
-Most windows occur once, and few of these are ever compared.  Each window has
-an anchor: the first half of the window is searched for the word with the
-least hash, and the anchor is the stretch of half a window from there.  Equal
-windows have equal anchors, and neighbouring windows mostly share theirs, so
-only windows with a repeated anchor can be copies.  Where an anchor always
-stands between the same words, its windows are copies together; the others are
-compared one by one.
+"""Delete passages that repeat lines already seen elsewhere in the corpus.
+
+A passage may start or end inside a line, so lines are cut further at the ends
+of sentences, and the corpus is read as sequences of the pieces' ids.  Prefix
+doubling sorts all suffixes of these sequences by their first 1, 2, 4, ...
+pieces, as for a suffix array.  Suffixes with equal rank share that many pieces:
+they are the array's longest-common-prefix intervals.  Every run of pieces that
+is long enough and lies in such an interval with an earlier run is a later copy
+and is deleted, and overlapping copies join into maximal runs.
 """
 
 from __future__ import annotations
@@ -21,7 +17,8 @@ from pyspark.sql import functions as F
 from groupsort.sources.storage import stored
 
 _DOC = "_doc"
-_PLACE_BITS = 31  # a word's place in its text, below its hash in one number
+# Pieces end after a line break, or after the space that follows a word's full stop.
+_PIECE_END = r"(?<=\n)|(?<=[\p{Ll}\d][.!?]\s)"
 
 
 def _document(key: str, text: str) -> Column:
@@ -29,126 +26,141 @@ def _document(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
 
 
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(text, r"\s+"), "")
+def _pieces(text: str) -> Column:
+    """The text in pieces that join to the whole: lines, cut further at the ends of sentences."""
+    return F.split(text, _PIECE_END, -1)
+
+
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``(_doc, seq, piece_no, line, words)``: the pieces that hold words, ``seq`` counting only them."""
+    numbered = F.transform(_pieces(text), lambda piece, i: F.struct(i.alias("no"), F.btrim(piece, F.lit(" \n\r\t")).alias("line")))
+    kept = F.filter(numbered, lambda x: F.rlike(x["line"], F.lit(r"\S")))
+    return docs.select(_document(key, text).alias(_DOC), F.posexplode(kept).alias("seq", "_l")).select(
+        _DOC, "seq", F.col("_l.no").alias("piece_no"), F.unhex(F.md5(F.col("_l.line"))).alias("line"),
+        F.regexp_count("_l.line", F.lit(r"\S+")).alias("words"),
+    )
 
 
-def _anchors(texts: DataFrame, least_words: int) -> DataFrame:
-    """``(_doc, lo, hi, anchor, around)``: the windows that start at words ``lo`` to ``hi`` share an anchor.
+def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
+    """``distinct`` with a ``rank`` that ascends in ``order``: a range sort, numbered by partition and row."""
+    return distinct.orderBy(*order).withColumn("rank", F.monotonically_increasing_id())
 
-    ``around`` is the hash of all their words.
+
+def _repeated_lines(lines: DataFrame, least_words: int) -> DataFrame:
+    """The lines that a repeated run can hold, with their rank and place in a stretch of such lines.
+
+    A line that occurs once ends every repeated run, and a stretch between such
+    lines with fewer than ``least_words`` words holds none.
     """
-    length = (least_words + 1) // 2
-    choices = least_words - length + 1
-    hashed = lambda w, i: F.shiftleft(F.hash(w).cast("long"), _PLACE_BITS).bitwiseOR(i.cast("long"))
-    least = texts.where(F.size("_words") >= least_words).withColumn("_least", F.transform("_words", hashed))
-    # The least of 1, 2, 4, ... words from each one on; ties go to the first.
-    width = 1
-    while width < choices:
-        step = min(width, choices - width)
-        least = least.withColumn("_least", F.transform("_least", lambda x, i: F.least(x, F.get("_least", i + step))))
-        width += step
-    last = F.size("_words") - least_words
-    changes = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (F.get("_least", i) != F.get("_least", i - 1)))
-    place = lambda i: F.get("_least", i).bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
-    until = lambda n: F.coalesce(F.get("_changes", n + 1), last + 1)
-    return least.withColumn("_changes", changes).select(_DOC, F.explode(F.transform("_changes", lambda lo, n: F.struct(
-        lo.alias("lo"), (until(n) - 1).alias("hi"),
-        F.xxhash64(F.slice("_words", place(lo) + 1, length)).alias("anchor"),
-        F.xxhash64(F.slice("_words", lo + 1, until(n) - lo + least_words - 1)).alias("around"),
-    ))).alias("_a")).select(_DOC, "_a.*")
-
-
-def _later_copies(found: DataFrame, first: DataFrame, keys: list[str], least_words: int) -> DataFrame:
-    """The words ``lo`` to ``hi`` of all windows in ``found`` that are not the ``_first`` with their keys."""
-    copies = found.join(first, keys).where(F.struct(_DOC, "lo") != F.col("_first"))
-    beyond = F.when(F.col(f"_first.{_DOC}") == F.col(_DOC), F.col("_first.lo") + least_words)
-    return copies.select(_DOC, F.greatest("lo", beyond).alias("lo"), (F.col("hi") + least_words - 1).alias("hi"))
-
-
-def repeated_runs(docs: DataFrame, least_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(_doc, runs)``: for each document with later copies, its maximal runs of them as word numbers.
-
-    Copies are later in the order of key, then word.  All repeated runs of at
+    repeated = lines.groupBy("line").agg(F.count("*").alias("_n")).where("_n > 1").select("line")
+    found = lines.join(_numbered(repeated, "line"), "line").drop("line").dropDuplicates([_DOC, "seq"])
+    by_doc = Window.partitionBy(_DOC).orderBy("seq")
+    stretch = found.withColumn("stretch", F.col("seq") - F.row_number().over(by_doc))
+    whole = Window.partitionBy(_DOC, "stretch")
+    in_order = whole.orderBy("seq")
+    placed = stretch.withColumns({
+        "end": F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        "all": F.sum("words").over(whole),
+    }).where(F.col("all") >= least_words)
+    return placed.withColumn("start", F.col("end") - F.col("words"))
+
+
+def _with_runs(placed: DataFrame, least_words: int) -> DataFrame:
+    """Add the number of lines of the shortest long enough run that starts, and that ends, at each line."""
+    ahead = Window.partitionBy(_DOC, "stretch").orderBy("start").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy(_DOC, "stretch").orderBy("end").rangeBetween(1 - least_words, 0)
+    count = F.count("*")
+    return placed.withColumns({
+        "from_here": F.when(F.col("all") - F.col("start") >= least_words, count.over(ahead)),
+        "to_here": F.when(F.col("end") >= least_words, count.over(back)),
+    })
+
+
+def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(_doc, runs)``: for each document with later copies, its maximal runs of them as piece numbers.
+
+    Copies are later in the order of key, then piece.  All repeated runs of at
     least ``least_words`` words count, in whatever number of documents and
     also within one.  Where a run overlaps its own first copy, only the part
     beyond it is a copy.
     """
-    document = _document(key, text).alias(_DOC)
-    anchors = stored(_anchors(docs.select(document, _words(text).alias("_words")), least_words), "anchors")
-    first = F.min(F.struct(_DOC, "lo")).alias("_first")
-    repeated = stored(anchors.groupBy("anchor").agg(
-        first, F.count("*").alias("_n"), (F.min("around") == F.max("around")).alias("_alike"),
-    ).where("_n > 1").drop("_n"), "repeated-anchors")
-    together = _later_copies(anchors, repeated.where("_alike").drop("_alike"), ["anchor"], least_words)
-
-    # Stored, so that the join is planned by their size: the texts stay in place while they are few.
-    starts = stored(anchors.join(repeated.where("NOT _alike").select("anchor"), "anchor").groupBy(_DOC).agg(
-        F.collect_set(F.struct("lo", "hi")).alias("_starts")), "window-starts")
-    each = F.explode(F.flatten(F.transform("_starts", lambda s: F.sequence(s["lo"], s["hi"])))).alias("lo")
-    window = F.slice("_words", F.col("lo") + 1, least_words)
-    windows = stored(
-        docs.select(document, F.col(text).alias("_text")).join(starts, _DOC)
-        .select(_DOC, "_starts", _words("_text").alias("_words")).select(_DOC, "_words", each)
-        .select(_DOC, "lo", F.col("lo").alias("hi"), F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b")),
-        "windows")
-    firsts = windows.groupBy("a", "b").agg(first, F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    return _maximal(together.unionByName(_later_copies(windows, firsts, ["a", "b"], least_words)))
-
-
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Join overlapping and touching spans."""
+    placed = stored(_with_runs(_repeated_lines(_lines(docs, key, text), least_words), least_words), "repeated-lines")
+    widest = placed.agg(F.max(F.greatest("from_here", "to_here"))).first()[0] or 1
+
+    # ranks[j] orders the suffixes by their first 2**j lines.
+    ranked = placed.select(_DOC, "stretch", "seq", F.array("rank").alias("ranks"))
+    in_order = Window.partitionBy(_DOC, "stretch").orderBy("seq")
+    width = 1
+    while 2 * width <= widest:
+        pairs = ranked.withColumns({
+            "_first": F.element_at("ranks", -1),
+            "_second": F.coalesce(F.lead(F.element_at("ranks", -1), width).over(in_order), F.lit(-1)),
+        })
+        names = _numbered(pairs.select("_first", "_second").distinct(), "_first", "_second")
+        ranked = stored(pairs.join(names, ["_first", "_second"]).select(
+            _DOC, "stretch", "seq", F.array_append("ranks", F.col("rank")).alias("ranks")), "suffix-ranks")
+        width *= 2
+
+    starting = placed.where("from_here IS NOT NULL").select(_DOC, "seq", F.col("from_here").alias("n"))
+    ending = placed.where("to_here IS NOT NULL").select(
+        _DOC, (F.col("seq") - F.col("to_here") + 1).alias("seq"), F.col("to_here").alias("n"))
+    runs = starting.union(ending).distinct().withColumn("level", F.floor(F.log2("n")).cast("int"))
+    # Two blocks of 2**level lines, from the run's start and up to its end, cover the run.
+    head = runs.join(ranked.select(_DOC, "seq", "ranks"), [_DOC, "seq"]).select(
+        _DOC, "seq", "n", "level", F.get("ranks", F.col("level")).alias("head"),
+        (F.col("seq") + F.col("n") - F.pow(F.lit(2), "level").cast("long")).alias("_tail_seq"))
+    tail = ranked.select(_DOC, F.col("seq").alias("_tail_seq"), F.col("ranks").alias("_tail_ranks"))
+    named = stored(head.join(tail, [_DOC, "_tail_seq"]).select(
+        _DOC, "seq", "n", "head", F.get("_tail_ranks", F.col("level")).alias("tail")), "line-runs")
+    interval = ["n", "head", "tail"]
+    first = named.groupBy(*interval).agg(F.min(F.struct(_DOC, "seq")).alias("_first"), F.count("*").alias("_n"))
+    copies = named.join(first.where("_n > 1").drop("_n"), interval).where(F.struct(_DOC, "seq") != F.col("_first"))
+    beyond = F.when(F.col(f"_first.{_DOC}") == F.col(_DOC), F.col("_first.seq") + F.col("n"))
+    spans = copies.select(_DOC, F.greatest("seq", beyond).alias("lo"), (F.col("seq") + F.col("n") - 1).alias("hi"))
+    return _maximal(spans.where("lo <= hi"), placed)
+
+
+def _maximal(spans: DataFrame, placed: DataFrame) -> DataFrame:
+    """Join overlapping and touching spans, and give them as numbers of the text's pieces."""
     by_start = Window.partitionBy(_DOC).orderBy("lo", "hi")
     before = F.max("hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("_opens", F.coalesce((F.col("lo") > before + 1).cast("int"), F.lit(1)))
+    opened = spans.distinct().withColumn("_opens", F.coalesce((F.col("lo") > before + 1).cast("int"), F.lit(1)))
     merged = opened.withColumn("_run", F.sum("_opens").over(by_start)).groupBy(_DOC, "_run").agg(
-        F.min("lo").alias("first"), F.max("hi").alias("last"))
-    return merged.groupBy(_DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
-
-
-def _pieces(text: str) -> Column:
-    """Each word with the space before it, and at last the space that ends the text."""
-    return F.regexp_extract_all(text, F.lit(r"\s*\S+|\s+\z"), F.lit(0))
-
-
-def _joint(before: Column, after: Column, starts: Column, ends: Column) -> Column:
-    """What stays of the space before and after a deleted run, which may start or end the text."""
-    breaks = F.contains(after, F.lit("\n"))
-    return (
-        F.when(breaks & (starts | F.contains(before, F.lit("\n"))), F.concat(
-            F.regexp_replace(before, r"[^\n]*\z", ""), F.regexp_replace(after, r"^[^\n]*\n", "")))
-        .when(breaks, F.regexp_replace(after, r"^[^\n]*", ""))
-        .when(ends, F.regexp_replace(before, r"\n?[^\n]*\z", ""))
-        .otherwise(before)
-    )
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    number = lambda seq, name: placed.select(_DOC, F.col("seq").alias(seq), F.col("piece_no").alias(name))
+    lined = merged.join(number("lo", "first"), [_DOC, "lo"]).join(number("hi", "last"), [_DOC, "hi"])
+    return lined.groupBy(_DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
 def _kept(pieces: str, runs: str) -> Column:
-    """The text of ``pieces`` without the words of ``runs``."""
-    space = lambda piece: F.regexp_extract(piece, r"^\s*", 0)
+    """The text of ``pieces`` without its ``runs``, whose last line break stays if they start inside a line."""
+    ends_line = lambda piece: F.coalesce(F.endswith(piece, F.lit("\n")), F.lit(True))
 
     def from_run_to_next(run: Column, n: Column) -> Column:
-        after = F.coalesce(F.get(pieces, run["last"] + 1), F.lit(""))
-        word = F.regexp_replace(after, r"^\s+", "")
+        broken = ends_line(F.get(pieces, run["last"])) & ~ends_line(F.get(pieces, run["first"] - 1))
         until = F.coalesce(F.get(runs, n + 1)["first"], F.size(pieces))
-        rest = F.slice(pieces, run["last"] + 3, F.greatest(until - run["last"] - 2, F.lit(0)))
-        return F.concat(_joint(space(F.get(pieces, run["first"])), space(after), run["first"] == 0, word == ""),
-                        word, F.array_join(rest, ""))
+        rest = F.slice(pieces, run["last"] + 2, until - run["last"] - 1)
+        return F.concat(F.when(broken, "\n").otherwise(""), F.array_join(rest, ""))
+
+    start = F.array_join(F.slice(pieces, F.lit(1), F.get(runs, F.lit(0))["first"]), "")
+    text = F.concat(start, F.array_join(F.transform(runs, from_run_to_next), ""))
+    cut_at_end = F.element_at(runs, -1)["last"] == F.size(pieces) - 1
+    return F.when(cut_at_end, F.regexp_replace(text, r"\s+\z", "")).otherwise(text)
 
-    start = F.slice(pieces, F.lit(1), F.get(runs, F.lit(0))["first"])
-    return F.concat(F.array_join(start, ""), F.array_join(F.transform(runs, from_run_to_next), ""))
 
+def drop_repeated_lines(docs: DataFrame, least_words: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without the later copies of repeated passages, and ``removed_runs``, their first and last pieces.
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the later copies of repeated passages, and ``removed_runs``, their first and last words.
+    A text's pieces are its lines, cut further at the ends of sentences and
+    numbered from 0.  They are compared without surrounding white space; blank
+    ones count for nothing and go only from within a deleted run.  A passage
+    that begins or ends within a sentence leaves that part of it: the default
+    ``least_words`` finds passages of 50 words that lose up to ten so.
 
-    Words are what stands between white space, which counts for nothing, and
-    are numbered from 0.  Lines that lose all their words go as a whole, with
-    the blank lines within the deleted run; other lines keep their remaining
-    words.  A document that is a copy as a whole ends up with an empty text.
-    Null texts stay null.  Rows alike in key and text are one document and keep
-    the same words.  Other columns pass through; an empty table gives an empty
-    result.
+    A document that is a copy as a whole ends up with an empty text.  Null texts
+    stay null.  Rows alike in key and text are one document and keep the same
+    pieces.  Other columns pass through, but for an earlier ``removed_runs``; an
+    empty table gives an empty result.
     """
     runs = repeated_runs(docs, least_words, key, text).withColumnRenamed("runs", "_runs")
     joined = docs.withColumn(_DOC, _document(key, text)).join(runs.hint("shuffle_hash"), _DOC, "left")
@@ -156,4 +168,4 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50, key: str = "doc_
     return cut.withColumns({
         text: F.when(F.col("_runs").isNull(), F.col(text)).otherwise(_kept("_pieces", "_runs")),
         "removed_runs": F.coalesce("_runs", F.array().cast("array<struct<first:int,last:int>>")),
-    }).select(*docs.columns, "removed_runs")
+    }).select(*[c for c in docs.columns if c != "removed_runs"], "removed_runs")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from groupsort.sources.storage import stable, stored
 
 _WORD = re.compile("[A-Za-zÀ-ÿ]+")
-_WORDS_KEPT = 200_000  # distinct words that a task counts before it passes them on
+_WORDS_KEPT = 100_000  # distinct words that a task counts before it passes them on
 _BLOCK = 4096  # words of one index
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from groupsort.llm.token_counts import _PIECE, _UNSETTLED
 from groupsort.sources.storage import stored
 
-_BLOCK_CHARS = 2_000_000  # characters of text aligned at once; a longer text is a block of its own
+_BLOCK_CHARS = 1_000_000  # characters of text aligned at once; a longer text is a block of its own
 _SIDE = 32  # bits of the second id in a pair
 
 

@@ -1,4 +1,7 @@
+"""Repeated passages against a comparison of all pairs of starts."""
+
 import random
+import re
 
 import pytest
 
@@ -6,33 +9,33 @@ from groupsort.llm.line_dedup import drop_repeated_lines
 
 
 def brute_force(rows, least):
-    """Delete every later copy of every run, trying all pairs of starts."""
-    seqs = {i: t.split() for i, t in rows}
+    """The pieces that stay when every later copy of every run goes, trying all pairs of starts."""
+    seqs = {i: [x.strip() for x in re.split(r"(?<=\n)|(?<=[a-z0-9][.]\s)", t) if x.strip()] for i, t in rows}
     starts = [(i, p) for i in sorted(seqs) for p in range(len(seqs[i]))]
     gone = {i: set() for i in seqs}
     for a in range(len(starts)):
         for b in range(a):
             (i, p), (j, q) = starts[a], starts[b]
-            n = 0
+            n = words = 0
             while p + n < len(seqs[i]) and q + n < len(seqs[j]) and seqs[i][p + n] == seqs[j][q + n]:
+                words += len(seqs[i][p + n].split())
                 n += 1
-                if n >= least:  # a run that overlaps its first copy is a copy beyond it only
+                if words >= least:  # a run that overlaps its first copy is a copy beyond it only
                     gone[i].update(range(max(p, q + n) if i == j else p, p + n))
-    return gone, seqs
+    return {i: " ".join(x for p, x in enumerate(seqs[i]) if p not in gone[i]).split() for i in seqs}
 
 
 @pytest.mark.parametrize("seed", range(4))
 def test_equals_brute_force(documents, seed):
     pick = random.Random(seed)
     pool = [" ".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(6)]
+    end = lambda: pick.choice(["\n", ". ", ".\n", "\n\n"])
     rows = []
     for i in range(12):
-        blocks = ["\n".join(pick.choices(pool, k=pick.randint(1, 7))) for _ in range(3)]
-        rows.append((i, "".join(f"{b}\n\nonly {i} {k}\n" for k, b in enumerate(blocks))))
-    gone, seqs = brute_force(rows, 6)
-    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows), 6).collect()}
-    for i, _ in rows:
-        assert got[i].split() == [word for p, word in enumerate(seqs[i]) if p not in gone[i]]
+        blocks = ["".join(x + end() for x in pick.choices(pool, k=pick.randint(1, 7))) for _ in range(3)]
+        rows.append((i, "".join(f"{b}only {i} {k}{end()}" for k, b in enumerate(blocks))))
+    got = {r.doc_id: r.text.split() for r in drop_repeated_lines(documents(rows), 6).collect()}
+    assert got == brute_force(rows, 6)
 
 
 def test_passages_copies_and_odd_rows(documents):
@@ -42,26 +45,25 @@ def test_passages_copies_and_odd_rows(documents):
         (5, f"own start\n{passage}\nown end"), (6, None), (7, ""), (8, "\n".join(["again and"] * 100)), (None, "x"), (3, "y"),
         (9, "z\n" + "\n".join(f"  line {n} of a passage " for n in range(12))), (4, "short line"),
     ]
-    docs = documents(rows).selectExpr("*", "1 AS runs", "2 AS seq", "3 AS rank")
+    docs = documents(rows).selectExpr("*", "1 AS runs", "2 AS seq", "3 AS rank", "4 AS removed_runs")
     out = drop_repeated_lines(docs)
-    assert out.columns == [*docs.columns, "removed_runs"]
+    assert out.columns == docs.columns
     got = sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
-    want = {1: rows[0][1], 2: "\nother", 5: "", 9: "z", 8: "\n".join(["again and"] * 25)}
+    want = {1: rows[0][1], 2: "\nother", 5: "", 9: "z", 8: "\n".join(["again and"] * 20)}
     assert got == sorted(((i, want.get(i, t)) for i, t in rows), key=str)
 
 
 def test_passages_that_start_or_end_inside_a_line(documents):
-    passage = " ".join(f"word{n}" + "\n" * (n % 20 == 19) for n in range(50))
+    passage = "".join(f"This is sentence {n} of it." + " \n"[n % 3 == 2] for n in range(9)).strip()
     rows = [
-        (1, f"a1 {passage} c1"), (2, f"a2 b2 {passage} c2 d2"), (3, f"a3\n  {passage} c3\nd3"), (4, f"a4\nb4 {passage} \n\nd4"),
-        (5, f"{passage} c5"), (6, f"a6 {passage}"), (7, f"a7\n\n {passage}\t\n\nd7\n"), (8, f"a8 {passage[:-1]}"),
-        (9, f"a9 {passage} b9 {passage} c9\n"),
+        (1, f"One. {passage} And one."), (2, f"Two. {passage} And two."), (3, f"Three.\n{passage}\nAnd three."),
+        (4, f"Four. {passage}\nAnd four."), (5, f"{passage} And five."), (6, f"Six. {passage}"),
+        (7, f"Half of seven {passage} And seven."),
     ]
-    got = {r.doc_id: (r.text, [tuple(x) for x in r.removed_runs]) for r in drop_repeated_lines(documents(rows)).collect()}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
     assert got == {
-        1: (rows[0][1], []), 2: ("a2 b2 c2 d2", [(2, 51)]), 3: ("a3\n  c3\nd3", [(1, 50)]), 4: ("a4\nb4\n\nd4", [(2, 51)]),
-        5: ("c5", [(0, 49)]), 6: ("a6", [(1, 50)]), 7: ("a7\n\n\nd7\n", [(1, 50)]), 8: (rows[7][1], []),
-        9: ("a9 b9 c9\n", [(1, 50), (52, 101)]),
+        1: rows[0][1], 2: "Two. And two.", 3: "Three.\nAnd three.", 4: "Four. \nAnd four.", 5: "And five.", 6: "Six.",
+        7: "Half of seven This is sentence 0 of it. And seven.",
     }
 
 
