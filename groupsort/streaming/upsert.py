@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from groupsort.operators.grouping import join_runs
 from groupsort.operators.selection import keep_where
 from groupsort.operators.validation import INT_JOB, int_line_ok, with_parsed_parts
-from groupsort.sources.appended import append_rows, appended_rows
+from groupsort.sources.appended import append_rows, appended_rows, compact_rows
 from groupsort.sources.storage import scratch_folder
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -65,6 +65,11 @@ def kept_table(spark: SparkSession, state_root: str) -> DataFrame:
     return grouped.select("key", join_runs("runs").alias("sorted_values"), "last_day")
 
 
+def compact_table(spark: SparkSession, state_root: str) -> None:
+    """Rewrite what many small merges left as one write; the kept table reads the same, and merges may run meanwhile."""
+    compact_rows(spark, f"{state_root.rstrip('/')}/records", RECORDS_SCHEMA)
+
+
 def by_day(landed: DataFrame) -> Iterator[DataFrame]:
     """The landed rows of each UTC day; rows without an arrival time come as one more part.
 
