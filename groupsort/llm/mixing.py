@@ -92,33 +92,55 @@ def domain_shares(text: Column, model: Mapping[str, np.ndarray], domains: int) -
     return shares(text)
 
 
-def fit_rates(weighed: DataFrame, target: np.ndarray, rounds: int = 25, tolerance: float = 1e-6) -> Column:
+def fit_rates(weighed: DataFrame, target: np.ndarray, nearness: float = 1e-7, rounds: int = 100,
+              tolerance: float = 1e-6) -> Column:
     """The rate of each row of ``weighed`` (``tokens``, ``shares``) as a column over it.
 
     All rates start at 1.  Each round sums the domains' expected tokens over
-    all documents, and moves every rate against the gradient of the squared
-    misfit, never below 0.  Steps are scaled by how strongly the documents
-    still in use tie the domains together, so few rounds are needed.  Only
-    sums reach the driver: one per domain and pair of domains.
+    all documents and moves every rate against the gradient of the squared
+    misfit; the moves add up, and where they would take a rate below 0 it is 0.
+    A step is scaled by how strongly the documents in use tie the domains
+    together, and shortened until it leads nearer to the optimum, so the fit
+    always settles; if ``rounds`` don't suffice, an error says so.  Only sums
+    reach Spark's driver: one per domain and pair of domains.
+
+    ``nearness`` is the weight of the rates' distance from 1 against the misfit:
+    of all rates that meet the targets equally well, those nearest 1 are found.
     """
     n = len(target)
     share = [F.get("shares", F.lit(d)) for d in range(n)]
-    rate = F.lit(1.0)
-    for _ in range(rounds):
-        moved = weighed.select("tokens", "shares", rate.alias("rate"))
+
+    def rate(moves: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((share[d] * float(moves[d]) for d in range(n)), F.lit(0.0)))
+
+    def judge(moves: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, float]:
+        """The height above the optimum, up to a constant, its slope and curvature, and all tokens."""
+        moved = weighed.select("tokens", "shares", rate(moves).alias("rate"))
         used = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0.0)
-        sums = moved.agg(
+        sums = [x or 0.0 for x in moved.agg(
+            F.sum("tokens"), F.sum(F.col("tokens") * F.col("rate")**2),
             *[F.sum(F.col("rate") * F.col("tokens") * share[d]) for d in range(n)],
-            *[F.sum(used * share[a] * share[b]) for a in range(n) for b in range(n)]).first()
-        have = np.array([x or 0.0 for x in sums[:n]], float)
-        tie = np.array([x or 0.0 for x in sums[n:]], float).reshape(n, n)
-        misfit = have - target
-        if np.abs(misfit).max() <= tolerance * max(1.0, target.sum()):
-            break
-        step = np.linalg.lstsq(tie + np.eye(n) * 1e-9 * max(1.0, np.trace(tie)), misfit, rcond=None)[0]
-        change = sum((share[d] * float(step[d]) for d in range(n)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - change)
-    return rate
+            *[F.sum(used * share[a] * share[b]) for a in range(n) for b in range(n)]).first()]
+        weight = nearness * sums[0]
+        return (weight * moves @ moves / 2 + sums[1] / 2 + target @ moves,
+                weight * moves + target - np.array(sums[2:2 + n]),
+                np.array(sums[2 + n:]).reshape(n, n) + weight * np.eye(n), sums[0])
+
+    moves = np.zeros(n)
+    height, slope, curvature, total = judge(moves)
+    if not total:
+        return F.lit(1.0)
+    step = np.linalg.solve(curvature, slope)
+    for _ in range(rounds):
+        if np.abs(slope).max() <= tolerance * total:
+            return rate(moves)
+        lower, *there = judge(moves - step)
+        if lower <= height - 1e-4 * slope @ step:
+            moves, height, (slope, curvature, _) = moves - step, lower, there
+            step = np.linalg.solve(curvature, slope)
+        else:
+            step = step / 4
+    raise RuntimeError(f"the rates have not settled after {rounds} rounds")
 
 
 def mix_to_targets(docs: DataFrame, targets: Mapping[str, float], label: str = "lang", key: str = "doc_id",

@@ -36,5 +36,38 @@ def test_targets_out_of_reach_are_met_as_nearly_as_possible(spark):
     assert rates == pytest.approx([0, 60 * 0.4 / 50 / (0.6**2 + 0.4**2)], abs=1e-3)
 
 
+def least_misfit(weights, target):
+    """The least distance of ``weights @ rates`` from ``target`` over nonnegative rates, by active sets."""
+    rates, used = np.zeros(weights.shape[1]), np.zeros(weights.shape[1], bool)
+    while True:
+        gain = np.where(used, -1, weights.T @ (target - weights @ rates))
+        if gain.max() <= 1e-9 * target.sum():
+            return np.linalg.norm(weights @ rates - target)
+        used[gain.argmax()] = True
+        while True:
+            best = np.zeros_like(rates)
+            best[used] = np.linalg.lstsq(weights[:, used], target, rcond=None)[0]
+            if best[used].min() > 0:
+                rates = best
+                break
+            falling = used & (best <= 0)
+            rates = rates + (rates[falling] / (rates[falling] - best[falling])).min() * (best - rates)
+            used &= rates > 1e-12
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_misfit_is_the_least_possible(spark, seed):
+    draw = np.random.default_rng(seed)
+    domains, n = draw.integers(2, 5), draw.integers(5, 50)
+    shares = draw.dirichlet(np.full(domains, draw.choice([0.3, 1, 5])), n)
+    tokens = draw.integers(1, 300, n).astype(float)
+    target = draw.dirichlet(np.ones(domains)) * tokens.sum()
+    df = spark.createDataFrame([(t, s.tolist()) for t, s in zip(tokens.tolist(), shares)], "tokens double, shares array<double>").coalesce(1)
+    rates = np.array([r[0] for r in df.select(fit_rates(df, target)).collect()])
+    weights = (shares * tokens[:, None]).T
+    assert (rates >= 0).all()
+    assert np.linalg.norm(weights @ rates - target) <= least_misfit(weights, target) + 2e-3 * tokens.sum()
+
+
 def test_empty_table(spark):
     assert mix_to_targets(spark.createDataFrame([], "doc_id long, text string, lang string"), {"en": 1, "de": 1}).count() == 0
