@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from groupsort.sources.storage import stable
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_HOST_NAME = r"(?:[a-z0-9](?:[a-z0-9-]*[a-z0-9])?\.)+[a-z]{2,}"
 
 #: (host, path, verdict): fits the host and its subdomains where the path starts with ``path``.
 Rule = tuple[str, str, str]
@@ -61,9 +60,11 @@ def host_links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     A host is named by a link to it or in the page's text.  Hosts are counted
     once a page, and summed before anything is shuffled by host.
     """
+    # Plain runs of a host's letters, so that the time grows with the length of any html.
+    runs = F.transform(F.regexp_extract_all(F.lower("html"), F.lit("[a-z0-9.-]+"), F.lit(0)), lambda x: F.btrim(x, F.lit(".-")))
     named = pages.where(F.col("host") != "").select(
         F.col("host").alias("source"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("html"), F.lit(f"({_HOST_NAME})"), F.lit(1)))).alias("target"),
+        F.explode(F.array_distinct(F.filter(runs, lambda x: F.contains(x, F.lit("."))))).alias("target"),
     )
     counted = named.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("links"))
     return counted.join(hosts.select(F.col("host").alias("target")), "target", "left_semi")

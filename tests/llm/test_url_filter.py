@@ -1,3 +1,6 @@
+import time
+
+import numpy as np
 import pytest
 
 from groupsort.llm.queries import SITE_RULES
@@ -60,6 +63,38 @@ def test_a_blocked_section_does_not_block_the_rest_of_a_larger_host(spark):
     assert blocked == {u for u in urls if "/es/" in u or "/fr/" in u} | {"http://most.net/en/1"}
 
 
+def page_rank(links, seeds):
+    """Plain personalised PageRank: ``links[i, j]`` pages of host i name host j."""
+    leaving = links.sum(axis=1, keepdims=True)
+    share = np.divide(links, leaving, out=np.zeros_like(links), where=leaving > 0)
+    scores = seeds
+    for _ in range(300):
+        scores = 0.15 * seeds + 0.85 * scores @ share
+    return scores
+
+
+def test_random_links_give_the_page_rank(spark):
+    draw = np.random.default_rng(8)
+    links = (draw.random((20, 20)) < 0.12).astype(float)
+    np.fill_diagonal(links, 0)
+    rules = [(f"h{i}.org", "", "allow" if i < 3 else "block") for i in range(5)]
+    got = judged(spark, [(i, f"http://h{i}.org/", " ".join(f"h{j}.org" for j in np.flatnonzero(row))) for i, row in enumerate(links)], rules)
+    trusted, blocked = np.zeros(20), np.zeros(20)
+    trusted[:3], blocked[3:5] = 1 / 3, 1 / 2
+    assert [got[i].trust for i in range(20)] == pytest.approx(page_rank(links, trusted), rel=2e-3)
+    assert [got[i].distrust for i in range(20)] == pytest.approx(page_rank(links.T, blocked), rel=2e-3)
+
+
+def test_any_html_is_read_in_time(spark):
+    # Made-up pages of very long words and labels.
+    start = time.perf_counter()
+    pages = ["a." * 20_000, "x" * 1_000_000, "a-" * 500_000, f"{'.' * 100_000}b.org{'-' * 100_000}"]
+    got = judged(spark, [*((i, f"http://h{i}.org/", page) for i, page in enumerate(pages)), (9, "http://b.org/", "")],
+                 [("b.org", "", "block")])
+    assert time.perf_counter() - start < 30
+    assert {i for i, r in got.items() if r.verdict == "block"} == {3, 9}
+
+
 def test_repeated_rows_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", "", 0, 0)] * 2, SCHEMA)
     assert judge_urls(pages, rule_table(spark, SITE_RULES)).count() == 2
