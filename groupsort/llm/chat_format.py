@@ -34,13 +34,14 @@ def unescape(text: Column) -> Column:
 
 
 def _escape_role(role: Column) -> Column:
-    # A role must also not end its own header.
-    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\p"))
+    # A role must end neither its own header nor a turn.
+    return F.replace(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\p")), F.lit("<"), F.lit("\\l"))
 
 
 def _unescape_role(role: Column) -> Column:
     parts = F.split(role, r"\\\\", -1)
-    return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\p"), F.lit("|"))), "\\")
+    plain = lambda p: F.replace(F.replace(p, F.lit("\\p"), F.lit("|")), F.lit("\\l"), F.lit("<"))
+    return F.array_join(F.transform(parts, plain), "\\")
 
 
 def prefix_target_examples(turns: DataFrame, conversation: str = "conv_id", order: str = "turn",

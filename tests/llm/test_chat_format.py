@@ -11,14 +11,14 @@ TURNS = [
     (1, 4, "assistant", "ende\\", 0), (1, 5, "user", "trailing", 0),
     (2, 0, "user", None, 0), (3, 0, "a|\\p|>\nb", "<", 0), (3, 1, "assistant", "", 0),
     (4, None, None, "x", 0), (4, 1, "assistant", "y", 0), (4, 1, "assistant", "y", 0),
-    (None, 0, "assistant", "no id", 0),
+    (None, 0, "assistant", "no id", 0), (5, 0, "a</s>\n<|b\\l|>\n", "x", 0), (5, 1, "</s>\n", "</s>\n", 0),
 ]
 
 
 def test_digests_read_back_from_examples(spark):
     df = spark.createDataFrame(TURNS, SCHEMA)
     got = {r.conv_id: r for r in conversation_digests(prefix_target_examples(df)).collect()}
-    assert set(got) == {1, 2, 3, 4, None}
+    assert set(got) == {1, 2, 3, 4, 5, None}
     for conv, row in got.items():
         turns = [(r or "", t or "") for c, _, r, t, _ in TURNS if c == conv]
         whole = "".join(f"{r}\n{t}\n" for r, t in turns)
