@@ -12,18 +12,22 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+")
 _K1, _B = 1.2, 0.75
 _BLOCK = 8  # items in a block of postings
 _SEQUENCE = 3  # words in a sequence that documents and items are compared by
-MATCH_SCHEMA = "item_id long, score double, question_overlap double, answer_overlap double"
+_INDEXES = 20  # indexes that a task searches in one reading of the documents
+_WORDS_AT_ONCE = 20_000  # words of passages whose bounds are held at a time
 
 
 def tokens(text: str | None) -> list[str]:
@@ -111,9 +115,15 @@ class ItemIndex:
         ``words`` are the distinct word numbers of each passage, one passage after
         another, and ``passage`` says which one each belongs to.
         """
-        if not len(words):
-            return
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
+        part = starts // _WORDS_AT_ONCE
+        for cut in np.split(starts, np.flatnonzero(np.diff(part)) + 1):
+            if len(cut):
+                end = starts[starts > cut[-1]][:1]
+                whole = slice(cut[0], end[0] if len(end) else len(words))
+                yield from self._search_part(words[whole], cut - cut[0], least)
+
+    def _search_part(self, words: np.ndarray, starts: np.ndarray, least: float) -> Iterator[tuple[int, float]]:
         bounds = np.add.reduceat(self.block_max[words], starts, axis=0) + 1e-5
         ends = np.append(starts[1:], len(words))
         for n in np.flatnonzero(bounds.max(axis=1) >= least):
@@ -126,7 +136,10 @@ class ItemIndex:
 
     def matches(self, text: str | None, least: float, overlap: float) -> list[tuple[int, float, float, float]]:
         """``(item, score, question overlap, answer overlap)`` of the items that ``text`` holds."""
-        words = tokens(text)
+        return self.matches_of_words(tokens(text), least, overlap)
+
+    def matches_of_words(self, words: list[str], least: float, overlap: float) -> list[tuple[int, float, float, float]]:
+        """As :meth:`matches`, of a text cut into words."""
         number = np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words))
         # Each passage is two stretches as long as the longest item, and shares one with
         # the next passage, so any item fits whole into one of them.
@@ -141,7 +154,11 @@ class ItemIndex:
             best[n] = max(score, best.get(n, 0.0))
         if not best:
             return []
-        held = {width: _sequences(words, width) for width in {self.parts[n][0] for n in best}}
+        held = {}
+        for width in {self.parts[n][0] for n in best}:
+            # Of a long text's sequences, only those of the items are kept.
+            sought = set().union(*(part for n in best if self.parts[n][0] == width for part in self.parts[n][1]))
+            held[width] = sought.intersection(zip(*(islice(words, k, None) for k in range(width))))
         found = []
         for n, score in sorted(best.items()):
             width, parts = self.parts[n]
@@ -152,7 +169,7 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.7, least_overlap: float = 0.8,
-               items_at_once: int = 1_000, key: str = "doc_id", text: str = "text",
+               items_per_index: int = 1_000, key: str = "doc_id", text: str = "text",
                item: str = "item_id") -> DataFrame:
     """``(key, item_id, score, question_overlap, answer_overlap)``: the items that each document holds.
 
@@ -161,51 +178,55 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.7, leas
     of the three-word sequences of its question and of its answer.  An item of
     one or two words is found wherever they stand in a row.
 
-    Tasks hold an index of at most ``items_at_once`` items; a larger benchmark
-    is split, and the documents are read once for each part, with the same
-    scores.  Null and empty
-    texts match nothing and items without words are never found.  Repeated
-    rows each give their matches; other columns are not read.
+    A large benchmark is split into indexes of about ``items_per_index`` items,
+    with the same scores.  Tasks hold 20 of them at a time, so the documents are
+    read once for every 20,000 items.  Item ids may be of any type.  Null and
+    empty texts match nothing, and items without words or id are never found.
+    Repeated rows each give their matches; other columns are not read.
     """
-    n = items.count()
-    parts = max(1, -(-n // items_at_once))
+    parts = max(1, -(-items.count() // items_per_index))
+    named = items.select(F.col(item).alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).where("item_id IS NOT NULL")
 
-    def rows(part: int) -> list[tuple[int, str]]:
-        mine = items.where(F.pmod(F.xxhash64(item, "text"), F.lit(parts)) == part) if parts > 1 else items
-        return [(r[0], r[1] or "") for r in mine.select(F.col(item).cast("long"), "text").distinct().collect()
-                if r[0] is not None]
+    def rows(part: int) -> list[tuple]:
+        mine = named.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else named
+        return [tuple(r) for r in mine.distinct().collect()]
 
     statistics = None
     if parts > 1:
         statistics = ItemStatistics()
         for part in range(parts):
             statistics.add(rows(part))
+    texts = docs.select(F.col(key), F.col(text).alias("text"))
     result = None
-    for part in range(parts):
-        index = ItemIndex(rows(part), statistics)
-        found = _search_all(docs.select(F.col(key), F.col(text).alias("text")), index, least_score, least_overlap)
+    for first in range(0, parts, _INDEXES):
+        indexes = [ItemIndex(rows(part), statistics) for part in range(first, min(parts, first + _INDEXES))]
+        found = _search_all(texts, indexes, named.schema["item_id"].dataType, least_score, least_overlap)
         result = found if result is None else result.unionByName(found)
     return result
 
 
-def _search_all(texts: DataFrame, index: ItemIndex, least: float, overlap: float) -> DataFrame:
+def _search_all(texts: DataFrame, indexes: list[ItemIndex], id_type: DataType, least: float, overlap: float) -> DataFrame:
     key = texts.columns[0]
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+    shared = texts.sparkSession.sparkContext.broadcast(indexes)
+    arrow_type = to_arrow_type(id_type)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column(1)):
-                for match in shared.value.matches(text.as_py(), least, overlap):
-                    rows.append(row)
-                    found.append(match)
+                words = tokens(text.as_py())
+                for index in shared.value:
+                    for match in index.matches_of_words(words, least, overlap):
+                        rows.append(row)
+                        found.append(match)
             columns = list(zip(*found)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], pa.int64()),
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(columns[0], arrow_type),
                  *(pa.array(c, pa.float64()) for c in columns[1:])],
                 names=[key, "item_id", "score", "question_overlap", "answer_overlap"])
 
-    return texts.mapInArrow(search, f"`{key}` {texts.schema[0].dataType.simpleString()}, {MATCH_SCHEMA}")
+    return texts.mapInArrow(search, f"`{key}` {texts.schema[0].dataType.simpleString()}, item_id {id_type.simpleString()}, "
+                                    "score double, question_overlap double, answer_overlap double")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -39,7 +40,7 @@ def test_leaks_are_found_anywhere_and_clean_texts_stay(spark, documents):
     ]
     docs = documents(rows).selectExpr("*", "'x' AS item_id", "0 AS score")
     for at_once in (1_000, 20):
-        got = find_leaks(docs, benchmark, items_at_once=at_once).collect()
+        got = find_leaks(docs, benchmark, items_per_index=at_once).collect()
         assert sorted(((r[0], r[1]) for r in got), key=str) == sorted(
             [(1, 3), (2, 7), (2, 7), (5, 4), (5, 5), (None, 1)], key=str)
     kept = drop_leaks(docs, benchmark)
@@ -67,10 +68,29 @@ def test_scores_do_not_depend_on_how_the_benchmark_is_split(spark, documents):
     docs = documents([(i, f"{sentence(pick, 50)} {text.split(' ', 2)[2]}") for i, text in items])
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     whole, split = ({(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(
-        docs, benchmark, least_overlap=0.5, items_at_once=n).collect()} for n in (1_000, 10))
+        docs, benchmark, least_overlap=0.5, items_per_index=n).collect()} for n in (1_000, 10))
     assert whole and split == whole
 
 
+def test_item_ids_may_be_texts(spark, documents):
+    items = [("q-1", "The quick fox ran over the old bridge. It was late."), ("q-2", "Another question stands here now. No.")]
+    found = find_leaks(documents([(1, f"Before. {items[0][1]} After.")]), spark.createDataFrame(items, "item_id string, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, "q-1")]
+
+
+def test_long_texts_take_little_memory():
+    pick = random.Random(5)
+    items = [(i, sentence(pick, 20)) for i in range(1000)]
+    index = ItemIndex(items)
+    words = pick.choices(WORDS, k=500_000)
+    words[300_000:300_000] = tokens(items[5][1])
+    tracemalloc.start()
+    assert 5 in [m[0] for m in index.matches_of_words(words, 0.7, 0.8)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(documents([(1, "a b c")]), none).count() == 0
