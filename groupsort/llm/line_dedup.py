@@ -84,7 +84,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", t
     also within one.  Where a run overlaps its own first copy, only the part
     beyond it is a copy.
     """
-    placed = stored(_with_runs(_repeated_lines(_lines(docs, key, text), least_words), least_words), "repeated-lines")
+    placed = stored(_with_runs(_repeated_lines(stored(_lines(docs, key, text), "lines"), least_words), least_words), "repeated-lines")
     widest = placed.agg(F.max(F.greatest("from_here", "to_here"))).first()[0] or 1
 
     # ranks[j] orders the suffixes by their first 2**j lines.
@@ -114,7 +114,8 @@ def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", t
         _DOC, "seq", "n", "head", F.get("_tail_ranks", F.col("level")).alias("tail")), "line-runs")
     interval = ["n", "head", "tail"]
     first = named.groupBy(*interval).agg(F.min(F.struct(_DOC, "seq")).alias("_first"), F.count("*").alias("_n"))
-    copies = named.join(first.where("_n > 1").drop("_n"), interval).where(F.struct(_DOC, "seq") != F.col("_first"))
+    # Stored, so that the join is planned by its size and can split the rows of a very common passage.
+    copies = named.join(stored(first.where("_n > 1").drop("_n"), "first-runs"), interval).where(F.struct(_DOC, "seq") != F.col("_first"))
     beyond = F.when(F.col(f"_first.{_DOC}") == F.col(_DOC), F.col("_first.seq") + F.col("n"))
     spans = copies.select(_DOC, F.greatest("seq", beyond).alias("lo"), (F.col("seq") + F.col("n") - 1).alias("hi"))
     return _maximal(spans.where("lo <= hi"), placed)
