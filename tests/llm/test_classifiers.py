@@ -43,12 +43,25 @@ def test_without_labels(spark, documents, fit, score, without):
 
 def test_voters_that_repeat_each_other_share_a_vote():
     draw = np.random.default_rng(0)
-    truth = draw.random(4000) < 0.3
-    # Each voter knows a few toxic texts only, and is seldom wrong.
-    vote = lambda: np.where(truth, draw.random(4000) < 0.3, draw.random(4000) < 0.03)
-    single, others = vote(), [vote() for _ in range(6)]
-    label = np.where(np.arange(4000) < 400, truth, np.nan)
-    once = label_model(np.column_stack([single, *others]).astype(float), label)
-    echoed = label_model(np.column_stack([single] * 6 + others).astype(float), label)
-    assert np.abs(once - echoed).mean() < 0.02
-    assert ((once > 0.5) == truth).mean() > 0.9
+    n, languages, each = 6000, 3, 3
+    truth, language = draw.random(n) < 0.3, draw.integers(0, languages, n)
+    # Every voter knows one language, and is silent in the others.
+    knows = np.repeat(np.arange(languages), each)
+    hits, errors = 0.6, 0.05
+    votes = (draw.random((n, len(knows))) < np.where(truth, hits, errors)[:, None]) & (language[:, None] == knows)
+
+    def chance(rate):
+        """The probability of each text's votes, whatever its language."""
+        alike = [np.where(votes, rate, 1 - rate)[:, knows == i].prod(axis=1) * ~votes[:, knows != i].any(axis=1)
+                 for i in range(languages)]
+        return np.mean(alike, axis=0)
+
+    best = ((0.3 * chance(hits) > 0.7 * chance(errors)) == truth).mean()
+    label = np.where(np.arange(n) < 600, truth, np.nan)
+    once = label_model(votes.astype(float), label)
+    echoed = label_model(np.column_stack([votes[:, :1]] * 6 + [votes[:, 1:]]).astype(float), label)
+    for belief in (once, echoed):
+        assert ((belief > 0.5) == truth).mean() > best - 0.02
+    # About half of the texts that only the first voter marks are toxic; six full votes would make that certain.
+    alone = votes[:, 0] & (votes.sum(axis=1) == 1)
+    assert echoed[alone].mean() < 0.9
