@@ -4,6 +4,10 @@ Five steps over the ``documents`` table: toxic documents go, later copies of
 repeated passages are cut from the texts, one document of each group of near
 duplicates stays, documents that hold benchmark items go, and what remains is
 weighted to a target mix of languages.
+
+Every step takes null and empty texts, repeated rows, null keys and empty
+tables as its operator does: null and empty texts are clean, and like other
+equal texts one of them stays.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from groupsort.llm.toxicity import fit_toxicity, toxicity_score
 from groupsort.sources.storage import scratch_folder
 from groupsort.sources.tables import read_table
 
+#: The part of a text that must be left when its repeated passages are gone.
+LEAST_KEPT = 0.2
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
@@ -28,11 +35,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without later copies of repeated passages; ``n_chars`` follows the text."""
-    cut = drop_repeated_lines(docs)
+    """Documents without later copies of repeated passages; ``n_chars`` follows the text.
+
+    A document that consists of such passages but for a scrap, less than a fifth
+    of its text, goes as a whole.
+    """
+    cut = drop_repeated_lines(docs.withColumn("_whole", F.char_length("text")))
+    is_cut, length = F.size("removed_runs") > 0, F.char_length("text")
+    cut = cut.where(~is_cut | (length >= LEAST_KEPT * F.col("_whole")))
     if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.size("removed_runs") > 0, length).otherwise(F.col("n_chars")))
+        kind = docs.schema["n_chars"].dataType
+        cut = cut.withColumn("n_chars", F.when(is_cut, length.cast(kind)).otherwise(F.col("n_chars")))
     return cut.select(*docs.columns)
 
 
