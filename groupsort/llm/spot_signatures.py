@@ -4,15 +4,21 @@ Common words ("the", "der", "les") are spread all over running text but are
 rare in menus and link lists.  Each one anchors a signature: the chain of the
 next three content words after it.  A text's fingerprint is the set of its
 signatures, and two texts are as alike as their sets (Jaccard similarity).
+
+Sets can only be alike if their sizes are, so fingerprints are partitioned by
+size and compared within a partition and with the next one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groupsort.sources.storage import stored
+
 # Common function words of English, German, French and Spanish.
 ANCHORS = (
     "a an and are as at be by for from he in is it of on or that the this to was with you "
@@ -67,3 +73,38 @@ def likeness(a: Column, b: Column, least: float = 0.02) -> Column:
         .when(F.least(n, m) == 0, 0.0)
         .otherwise(shared / (n + m - shared))
     )
+
+
+def alike_fingerprints(docs: DataFrame, least: float = 0.8, fingerprint: str = "fingerprint") -> DataFrame:
+    """``(fingerprint, other, likeness)``: every two different fingerprints of ``docs`` that are alike.
+
+    Each pair with a likeness of ``least`` or more comes once, the lesser one
+    first.  Texts with equal fingerprints are alike anyway and are compared as
+    one, so joining ``docs`` by fingerprint gives every document's partners.
+    Null and empty fingerprints have none.
+
+    Of two alike sets, the rarest signatures can't all differ: each set is found
+    by as many of its rarest ones as ``least`` makes necessary.  Common
+    signatures are looked up only for sets that have no others.
+    """
+    text = F.col(fingerprint)
+    sets = stored(docs.where(text != "").select(text.alias("print")).distinct().select(
+        F.unhex(F.md5("print")).alias("id"), "print", signature_count(F.col("print")).alias("n")), "fingerprints")
+    held = sets.select("id", "n", F.explode(F.split("print", " ")).alias("signature"))
+    counted = held.groupBy("signature").agg(F.count("*").alias("times"))
+    by_rarity = held.join(counted, "signature").groupBy("id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "signature"))).alias("_all"))
+    needed = (F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1).cast("int")
+    # Sets of alike size are in the same partition or in neighbouring ones.
+    part = F.floor(F.log("n") / -math.log(least) + 1e-9)
+    found = stored(by_rarity.select("id", part.alias("part"), F.explode(F.slice("_all", F.lit(1), needed)).alias("_s"))
+                   .where("_s.times > 1").select("id", "part", "_s.signature"), "rare-signatures")
+    near = found.select(F.col("id").alias("other_id"), F.col("part").alias("_own"), "signature",
+                        F.explode(F.array("part", F.col("part") + 1)).alias("part"))
+    once = (F.col("_own") != F.col("part")) | (F.col("id") < F.col("other_id"))
+    pairs = found.join(near, ["signature", "part"]).where(once).select("id", "other_id").distinct()
+    named = lambda id_, name: sets.select(F.col("id").alias(id_), F.col("print").alias(name))
+    both = pairs.join(named("id", "_a"), "id").join(named("other_id", "_b"), "other_id")
+    compared = both.select(F.least("_a", "_b").alias(fingerprint), F.greatest("_a", "_b").alias("other"),
+                           likeness(F.col("_a"), F.col("_b")).alias("likeness"))
+    return compared.where(F.col("likeness") >= least)
