@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from groupsort.sources.storage import stored
 
 _DOC = "_doc"
+_SPACES = " \t\n\r\f\v"
 # Pieces end after a line break, or after the space that follows a word's full stop.
 _PIECE_END = r"(?<=\n)|(?<=[\p{Ll}\d][.!?]\s)"
 
@@ -33,8 +34,8 @@ def _pieces(text: str) -> Column:
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(_doc, seq, piece_no, line, words)``: the pieces that hold words, ``seq`` counting only them."""
-    numbered = F.transform(_pieces(text), lambda piece, i: F.struct(i.alias("no"), F.btrim(piece, F.lit(" \n\r\t")).alias("line")))
-    kept = F.filter(numbered, lambda x: F.rlike(x["line"], F.lit(r"\S")))
+    numbered = F.transform(_pieces(text), lambda piece, i: F.struct(i.alias("no"), F.btrim(piece, F.lit(_SPACES)).alias("line")))
+    kept = F.filter(numbered, lambda x: x["line"] != "")
     return docs.select(_document(key, text).alias(_DOC), F.posexplode(kept).alias("seq", "_l")).select(
         _DOC, "seq", F.col("_l.no").alias("piece_no"), F.unhex(F.md5(F.col("_l.line"))).alias("line"),
         F.regexp_count("_l.line", F.lit(r"\S+")).alias("words"),
@@ -46,6 +47,13 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
     return distinct.orderBy(*order).withColumn("rank", F.monotonically_increasing_id())
 
 
+def _whole_copies(lines: DataFrame) -> DataFrame:
+    """``(_doc)``: the documents whose text equals an earlier document's."""
+    heads = lines.where("seq = 0").select(_DOC, F.col(f"{_DOC}.hash").alias("_text"), "line").distinct()
+    firsts = heads.groupBy("_text", "line").agg(F.min(_DOC).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    return heads.join(firsts, ["_text", "line"]).where(F.col(_DOC) != F.col("_first")).select(_DOC)
+
+
 def _repeated_lines(lines: DataFrame, least_words: int) -> DataFrame:
     """The lines that a repeated run can hold, with their rank and place in a stretch of such lines.
 
@@ -84,7 +92,14 @@ def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", t
     also within one.  Where a run overlaps its own first copy, only the part
     beyond it is a copy.
     """
-    placed = stored(_with_runs(_repeated_lines(stored(_lines(docs, key, text), "lines"), least_words), least_words), "repeated-lines")
+    every_line = stored(_lines(docs, key, text), "lines")
+    # Copies of whole texts go as a whole; the suffix array is built over the others.
+    copies = stored(_whole_copies(every_line), "whole-copies")
+    gone = every_line.join(copies, _DOC).dropDuplicates([_DOC, "seq"]).groupBy(_DOC).agg(
+        F.array(F.struct(F.min("piece_no").alias("first"), F.max("piece_no").alias("last"))).alias("runs"),
+        F.sum("words").alias("_words")).where(F.col("_words") >= least_words).drop("_words")
+    lines = every_line.join(copies, _DOC, "left_anti")
+    placed = stored(_with_runs(_repeated_lines(lines, least_words), least_words), "repeated-lines")
     widest = placed.agg(F.max(F.greatest("from_here", "to_here"))).first()[0] or 1
 
     # ranks[j] orders the suffixes by their first 2**j lines.
@@ -118,7 +133,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", t
     copies = named.join(stored(first.where("_n > 1").drop("_n"), "first-runs"), interval).where(F.struct(_DOC, "seq") != F.col("_first"))
     beyond = F.when(F.col(f"_first.{_DOC}") == F.col(_DOC), F.col("_first.seq") + F.col("n"))
     spans = copies.select(_DOC, F.greatest("seq", beyond).alias("lo"), (F.col("seq") + F.col("n") - 1).alias("hi"))
-    return _maximal(spans.where("lo <= hi"), placed)
+    return _maximal(spans.where("lo <= hi"), placed).unionByName(gone)
 
 
 def _maximal(spans: DataFrame, placed: DataFrame) -> DataFrame:

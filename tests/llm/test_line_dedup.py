@@ -44,6 +44,7 @@ def test_passages_copies_and_odd_rows(documents):
         (1, f"own start\n{passage}\nown end"), (2, f"{passage}\n\nother"), (3, "short line\nown"), (4, "short line"),
         (5, f"own start\n{passage}\nown end"), (6, None), (7, ""), (8, "\n".join(["again and"] * 100)), (None, "x"), (3, "y"),
         (9, "z\n" + "\n".join(f"  line {n} of a passage " for n in range(12))), (4, "short line"),
+        (10, "few " * 25), (11, "few " * 25), (11, "few " * 25),
     ]
     docs = documents(rows).selectExpr("*", "1 AS runs", "2 AS seq", "3 AS rank", "4 AS removed_runs")
     out = drop_repeated_lines(docs)
