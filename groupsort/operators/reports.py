@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groupsort.operators.ordering import global_running_totals
+from groupsort.sources.storage import stored
 
 _PIECE = 100_000  # equal values that one task expands at once
 
@@ -85,3 +86,60 @@ def place_readings(landed: DataFrame, archive: DataFrame) -> DataFrame:
     record = F.when(beyond & (F.col("n_colder") == 0), "low").when(beyond & (F.col("n_colder") == F.col("n_archive")), "high")
     return landed.join(places, ["month", "temp"]).select(
         *landed.columns, "n_archive", "n_colder", "n_equal", record.alias("record"))
+
+
+def monthly_trends(readings: DataFrame) -> DataFrame:
+    """``(month, n_years, per_decade, n_rising, n_falling)``: how fast each month number warms or cools.
+
+    A year's level is the mean of its temperatures.  ``per_decade`` is ten times
+    the median slope between any two years, which a few odd years hardly move;
+    null for a single year.  Only the levels, one a year, are paired.
+    """
+    levels = stored(readings.groupBy("month", "year").agg(F.avg("temp").alias("level")), "yearly-levels")
+    later = levels.select("month", F.col("year").alias("_later"), F.col("level").alias("_level"))
+    years = F.col("_later").cast("long") - F.col("year")
+    slopes = levels.join(later, "month").where("year < _later").select(
+        "month", ((F.col("_level") - F.col("level")) / years).alias("slope"))
+    trends = slopes.groupBy("month").agg(
+        (10 * F.median("slope")).alias("per_decade"), F.count_if(F.col("slope") > 0).alias("n_rising"),
+        F.count_if(F.col("slope") < 0).alias("n_falling"))
+    none = F.lit(0).cast("long")
+    return levels.groupBy("month").agg(F.count("*").alias("n_years")).join(trends, "month", "left").select(
+        "month", "n_years", "per_decade", F.coalesce("n_rising", none).alias("n_rising"),
+        F.coalesce("n_falling", none).alias("n_falling"))
+
+
+def _shares(counts: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    """Add to ``(group..., value, n)`` how many of the group's values are less, at most as large, and there at all."""
+    run = global_running_totals(counts, [*group, "value"], before={"_before": "n"})
+    groups = run.groupBy(*group).agg(F.min("_before").alias("_start"), F.sum("n").alias(f"{name}_all"))
+    below = F.col("_before") - F.col("_start")
+    return run.join(groups, list(group)).select(
+        *group, "value", below.alias(f"{name}_below"), (below + F.col("n")).alias(f"{name}_upto"), f"{name}_all")
+
+
+def score_files(files: DataFrame, values: DataFrame) -> DataFrame:
+    """``(table_name, path, n_values, distance)``: how unlike its table's other files each file's values are spread.
+
+    ``files`` holds ``(table_name, path)`` and ``values`` one row for each value
+    of a file.  ``distance`` is the two-sample Kolmogorov-Smirnov statistic of
+    the file against the others together, null where either has no values.
+
+    Between two of a file's own values its share stands still while the others'
+    grows, so the distance is greatest at or just below one of its own values.
+    Each file is therefore compared at these only, with running totals of its
+    own counts and of the whole table's.
+    """
+    counts = stored(values.groupBy("table_name", "path", "value").agg(F.count("*").alias("n")), "file-values")
+    own = _shares(counts, ["table_name", "path"], "own")
+    whole = _shares(counts.groupBy("table_name", "value").agg(F.sum("n").alias("n")), ["table_name"], "whole")
+    others = F.col("whole_all") - F.col("own_all")
+
+    def apart(at: str) -> Column:
+        return F.abs(F.col(f"own_{at}") / F.col("own_all") - (F.col(f"whole_{at}") - F.col(f"own_{at}")) / others)
+
+    scores = own.join(whole, ["table_name", "value"]).groupBy("table_name", "path").agg(
+        F.max("own_all").alias("n_values"),
+        F.max(F.when(others > 0, F.greatest(apart("below"), apart("upto")))).alias("distance"))
+    return files.distinct().join(scores, ["table_name", "path"], "left").select(
+        "table_name", "path", F.coalesce("n_values", F.lit(0).cast("long")).alias("n_values"), "distance")

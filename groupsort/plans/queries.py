@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groupsort.functions.formatting import utf16_sort_key, year_month_label
-from groupsort.operators import grouping, ingest, ordering, reports, validation
+from groupsort.operators import grouping, ingest, ordering, reports, spellings, validation, visits
 from groupsort.operators.selection import keep_where
 from groupsort.plans import inbox as inbox_plan
 from groupsort.plans import jobs, runs
@@ -23,6 +23,9 @@ from groupsort.sources.tables import read_lines, read_table
 from groupsort.sources.text import scan_text_lines, write_key_value_text
 from groupsort.streaming.upsert import upsert_all_days
 
+# The job that reads each line table.
+JOB_OF_TABLE = {"pair_lines": validation.INT_JOB, "token_lines": validation.STRING_JOB, "reading_lines": validation.TEMP_JOB}
+
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "inbox_lines", "line_id", "job", "path", "line", "received_at")
@@ -156,15 +159,48 @@ def cluster_string_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.place_in_groups(ingest_string_pairs(spark, folder), [utf16_sort_key("key")])
 
 
-def largest_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each job's 100 groups with the longest value lists; lines the job would reject are left out."""
-    tables = {"pair_lines": validation.INT_JOB, "token_lines": validation.STRING_JOB, "reading_lines": validation.TEMP_JOB}
+def _valid_records(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    """``(table_name, keep..., job, key, value)`` of the lines in the three line tables that their job would accept."""
     records = [
         validation.inbox_records(validation.checked_lines(
-            read_table(spark, folder, table, "line").withColumn("job", F.lit(job)))).withColumn("table_name", F.lit(table))
-        for table, job in tables.items()
+            read_table(spark, folder, table, "line", *keep).withColumn("job", F.lit(job))), list(keep),
+        ).withColumn("table_name", F.lit(table))
+        for table, job in JOB_OF_TABLE.items()
     ]
-    return reports.largest_groups(reduce(DataFrame.unionByName, records))
+    return reduce(DataFrame.unionByName, records)
+
+
+def largest_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each job's 100 groups with the longest value lists; lines the job would reject are left out."""
+    return reports.largest_groups(_valid_records(spark, folder))
+
+
+def score_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How unlike the other files' values each landed file's are spread; lines the job would reject give none."""
+    files = [read_table(spark, folder, table, "path").withColumn("table_name", F.lit(table)) for table in JOB_OF_TABLE]
+    return reports.score_files(reduce(DataFrame.unionByName, files), _valid_records(spark, folder, "path"))
+
+
+def rejoin_split_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Text keys that differ only in case, Unicode form or invisible characters, with all their values."""
+    return spellings.rejoin_split_groups(ingest_string_pairs(spark, folder))
+
+
+def monthly_temperature_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each calendar month warms or cools over all years."""
+    return reports.monthly_trends(ingest_temperatures(spark, folder))
+
+
+def user_visit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits with what happened in them, in time order."""
+    return visits.user_visits(read_table(spark, folder, "events"))
+
+
+def trace_lines_to_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The first successful run that took in each landed line, and how long the line waited for it."""
+    return runs.trace_lines_to_runs(
+        read_table(spark, folder, "inbox_lines", "line_id", "job", "received_at"),
+        read_table(spark, folder, "job_runs", "run_id", "job", "started_at", "status"))
 
 
 def monthly_temperature_report(spark: SparkSession, folder: str) -> DataFrame:

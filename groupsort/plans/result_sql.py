@@ -35,6 +35,10 @@ STATEMENTS = {
     "largest_groups": "longest_value_lists",
     "monthly_temperature_report": "monthly_departures",
     "place_landed_readings": "landed_reading_places",
+    "monthly_temperature_trends": "monthly_slopes",
+    "score_landed_files": "landed_file_distances",
+    "trace_lines_to_runs": "first_runs_of_lines",
+    "user_visit_paths": "user_visits",
     "group_sorted_values": "int_key_value_arrays",
     "group_sorted_temperatures": "monthly_temperature_arrays",
     "group_sorted_string_values": "string_key_value_arrays",

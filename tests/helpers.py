@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("pair_lines", "token_lines", "reading_lines", "inbox_lines", "job_runs")
+TABLES = ("pair_lines", "token_lines", "reading_lines", "inbox_lines", "job_runs", "events")
 
 
 def _norm(v):
