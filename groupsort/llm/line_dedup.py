@@ -11,6 +11,8 @@ and is deleted, and overlapping copies join into maximal runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from groupsort.sources.storage import stored
 _DOC = "_doc"
 _SPACES = " \t\n\r\f\v"
 # Pieces end after a line break, or after the space that follows a word's full stop.
-_PIECE_END = r"(?<=\n)|(?<=[\p{Ll}\d][.!?]\s)"
+_PIECE_END = r"[\n.!?](?:(?<=\n)|(?<=[\p{Ll}\d].)\s)"
+_CUT = "\0"  # put where a piece ends; texts that hold it are cut by a slower pattern without it
+_CUT_PLACE = r"(?<=\n)|(?<=[\p{Ll}\d][.!?]\s)"
 
 
 def _document(key: str, text: str) -> Column:
@@ -29,16 +33,26 @@ def _document(key: str, text: str) -> Column:
 
 def _pieces(text: str) -> Column:
     """The text in pieces that join to the whole: lines, cut further at the ends of sentences."""
-    return F.split(text, _PIECE_END, -1)
+    marked = F.regexp_replace(text, _PIECE_END, f"$0{_CUT}")
+    return F.when(F.contains(F.col(text), F.lit(_CUT)), F.split(text, _CUT_PLACE, -1)).otherwise(F.split(marked, _CUT, -1))
+
+
+def _words(line: str) -> Column:
+    """The number of words in a trimmed line: its spaces tell, unless there are other gaps than single spaces."""
+    wide = reduce(Column.__or__, [F.contains(F.col(line), F.lit(gap)) for gap in ("  ", "\t", "\n", "\r", "\f", "\v")])
+    spaces = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(" "), F.lit("")))
+    return F.when(wide, F.regexp_count(line, F.lit(r"\S+"))).otherwise(spaces + 1)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(_doc, seq, piece_no, line, words)``: the pieces that hold words, ``seq`` counting only them."""
     numbered = F.transform(_pieces(text), lambda piece, i: F.struct(i.alias("no"), F.btrim(piece, F.lit(_SPACES)).alias("line")))
     kept = F.filter(numbered, lambda x: x["line"] != "")
-    return docs.select(_document(key, text).alias(_DOC), F.posexplode(kept).alias("seq", "_l")).select(
+    # The text is hashed before it is taken apart, once and not for each piece.
+    named = docs.select(_document(key, text).alias(_DOC), text)
+    return named.select(_DOC, F.posexplode(kept).alias("seq", "_l")).select(
         _DOC, "seq", F.col("_l.no").alias("piece_no"), F.unhex(F.md5(F.col("_l.line"))).alias("line"),
-        F.regexp_count("_l.line", F.lit(r"\S+")).alias("words"),
+        _words("_l.line").alias("words"),
     )
 
 
@@ -61,7 +75,8 @@ def _repeated_lines(lines: DataFrame, least_words: int) -> DataFrame:
     lines with fewer than ``least_words`` words holds none.
     """
     repeated = lines.groupBy("line").agg(F.count("*").alias("_n")).where("_n > 1").select("line")
-    found = lines.join(_numbered(repeated, "line"), "line").drop("line").dropDuplicates([_DOC, "seq"])
+    # Stored, so that few repeated lines reach all others without a shuffle of these.
+    found = lines.join(stored(_numbered(repeated, "line"), "line-ranks"), "line").drop("line").dropDuplicates([_DOC, "seq"])
     by_doc = Window.partitionBy(_DOC).orderBy("seq")
     stretch = found.withColumn("stretch", F.col("seq") - F.row_number().over(by_doc))
     whole = Window.partitionBy(_DOC, "stretch")
