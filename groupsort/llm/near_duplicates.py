@@ -30,7 +30,8 @@ from groupsort.sources.storage import scratch_folder, stable
 _WORD = re.compile(r"\w+")
 _BANDS, _ROWS, _HASHES = 18, 3, 128
 _STEPS = (32, 64, 96, _HASHES)  # after how many values a pair is judged
-_MEMBERS = 384  # sets of one bucket that a block holds
+_MEMBERS = 384  # sets of one bucket that a block holds,
+_SHINGLES = 4_000_000  # and their shingles together, 4 bytes each; only a larger set exceeds that
 _WORDS_KEPT = 500_000
 _SEED = np.random.default_rng(7)
 _MULTIPLY = _SEED.integers(1, 2**63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -158,15 +159,15 @@ def _least_connected(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _digests(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each text's set, named by its digest, and its bands."""
+    """Each text's set, named by its digest, its size and its bands."""
     shingler = Shingler(words)
     for batch in batches:
         sets = [shingler.shingles(t.as_py()) for t in batch.column(1)]
         values = bands(np.stack([minhash(s, _BANDS * _ROWS) for s in sets])) if sets else np.empty((0, _BANDS), np.uint64)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-             pa.array(list(values.view(np.int64)), pa.list_(pa.int64()))],
-            names=[batch.schema.names[0], "set", "bands"])
+             pa.array([len(s) for s in sets], pa.int64()), pa.array(list(values.view(np.int64)), pa.list_(pa.int64()))],
+            names=[batch.schema.names[0], "set", "size", "bands"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -181,6 +182,19 @@ def _contents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             names=["set", "signature", "shingles"])
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` of buckets once for each pair ``i``, ``j`` of blocks that a task compares.
+
+    A bucket of many sets, or of very long ones, is cut into blocks, and every
+    two of its blocks meet in a task.
+    """
+    blocks = F.ceil(F.greatest(F.col("n") / _MEMBERS, F.col("total") / _SHINGLES)).cast("int")
+    mine = F.pmod(F.xxhash64("set"), blocks).cast("int")
+    met = members.withColumn("block", mine).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.select("set", "copies", "band", "value", "block",
+                      F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"))
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, tolerance: float = 1e-5,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, class_id, n_links)`` for every row of ``docs``.
@@ -200,12 +214,13 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, toler
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
     kind = texts.schema["_key"].dataType.simpleString()
     path = scratch_folder(spark, "shingle-sets")
-    texts.mapInArrow(lambda b: _digests(b, words), f"_key {kind}, set binary, bands array<long>").write.parquet(path)
+    texts.mapInArrow(lambda b: _digests(b, words), f"_key {kind}, set binary, size long, bands array<long>").write.parquet(path)
     keyed = spark.read.parquet(path)
 
-    sets = keyed.groupBy("set").agg(F.count("*").alias("copies"), F.any_value("bands").alias("bands"))
-    banded = sets.select("set", "copies", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    sets = keyed.groupBy("set").agg(F.count("*").alias("copies"), F.any_value("size").alias("size"),
+                                    F.any_value("bands").alias("bands"))
+    banded = sets.select("set", "copies", "size", F.posexplode("bands").alias("band", "value"))
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
     members = stable(banded.join(shared, ["band", "value"]))
 
     # Only sets that share a bucket are compared, so only their texts are read again.
@@ -216,12 +231,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, toler
     contents = again.select("text").mapInArrow(
         lambda b: _contents(b, words), "set binary, signature binary, shingles binary").dropDuplicates(["set"])
 
-    # A large bucket is cut into blocks of members, and every two blocks meet in a task.
-    blocks = F.ceil(F.col("n") / _MEMBERS).cast("int")
-    mine = F.pmod(F.xxhash64("set"), blocks).cast("int")
-    dealt = members.withColumn("block", mine).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("set", "copies", "band", "value", "block",
-                         F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"))
+    dealt = _dealt(members)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

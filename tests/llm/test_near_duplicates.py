@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from groupsort.llm import near_duplicates
 from groupsort.llm.near_duplicates import _MEMBERS, keep_one_of_each, similar_texts
 
 
@@ -51,6 +52,24 @@ def test_group_larger_than_a_block(documents):
     assert {(r.class_id, r.n_links) for r in got} == {(0, len(rows) - 1)}
 
 
+def test_few_but_very_long_texts(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SHINGLES", 5000)
+    pick = random.Random(5)
+    base = [f"w{i}" for i in range(2000)]
+    rows = [(i, edited(pick, base, pick.choice([5, 60]))) for i in range(12)] + [(20, "short text"), (21, "Short text")]
+    assert sorted(map(tuple, similar_texts(documents(rows)).collect())) == brute_force(rows)
+
+
+def test_blocks_are_bounded_by_the_length_of_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SHINGLES", 10_000)
+    members = spark.range(200).selectExpr(
+        "CAST(CAST(id AS STRING) AS BINARY) AS set", "1L AS copies", "1000L AS size", "0 AS band", "7L AS value",
+        "200L AS n", "200000L AS total")
+    met = near_duplicates._dealt(members).groupBy("i", "j").count().collect()
+    assert len(met) == 20 * 21 // 2
+    assert max(r["count"] for r in met) <= 60  # about 20 sets in two blocks
+
+
 def test_one_of_each_stays(documents):
     rows = [(3, "a b c d e f"), (2, "A b c d e f."), (5, "other words"), (5, "other words"), (None, "no id"), (1, None), (4, "")]
     kept = keep_one_of_each(documents(rows))
