@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groupsort.llm.linear import fit_logistic, label_weight, labelled_sample, sigmoid
+from groupsort.sources.storage import stored
 
 # Texts are compressed whole, in blocks of this many bytes, each with the fresh
 # dictionary; otherwise a long text would soon be its own dictionary.
 BLOCK = 2048
 _LEVEL = 3
+_FEATURES = ["difference", "mean", "square"]
 
 
 @dataclass(frozen=True)
@@ -62,40 +64,54 @@ class SizeScorer:
         return sigmoid(self.features(texts) @ self.weights[:-1] + self.weights[-1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, sample_bytes: int = 16384,
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, blocks_per_text: int = 8,
                 dictionary_bytes: int = 65536, label: str = "quality") -> QualityModel:
     """Build the model from ``labels`` (``doc_id`` and a 0/1 column, 1 for good text).
 
-    At most ``per_class`` texts of each label are used, and of each at most
-    ``sample_bytes`` bytes, in blocks spread evenly over the whole text; that
-    bounds what reaches the driver.  Half of them build the dictionaries, the
-    other half calibrate, so the calibration sees texts the dictionaries don't
-    know.  With too few texts of a label for that, every text scores 0.5.
+    At most ``per_class`` texts of each label are used.  Half of them build the
+    dictionaries, each with up to ``blocks_per_text`` blocks spread evenly over
+    the whole text; that bounds what reaches the driver.  The other half
+    calibrate, so the calibration sees texts the dictionaries don't know.
+    Tasks compress these whole, as they do to score, and return three numbers a
+    text.  With too few texts of a label for that, every text scores 0.5.
     """
-    rows = labelled_sample(docs, labels, label, per_class)
-    n = sample_bytes // BLOCK
-    characters = F.char_length("text")
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (i * characters / n).cast("int") + 1)
-    short = F.octet_length("text") <= sample_bytes
-    pieces = F.when(short, F.array("text")).otherwise(
-        F.transform(starts, lambda s: F.substring(F.col("text"), s, F.lit(BLOCK // 4))))
-    sample = rows.select("label", F.concat_ws("", pieces).alias("text")).toPandas()
-    sample = sample.sort_values(["label", "text"], ignore_index=True)
-    build, check = sample.iloc[::2], sample.iloc[1::2]
+    unsure = QualityModel((b"", b""), np.zeros(4))
+    rows = stored(labelled_sample(docs, labels, label, per_class), "quality-sample")
+    builds = F.xxhash64("text") % 2 == 0
+    found = rows.where(builds).mapInPandas(lambda b: _spread_blocks(b, blocks_per_text), "label int, block binary").toPandas()
     dictionaries = []
     for c in (0, 1):
-        texts = [t.encode() for t in build.text[build.label == c]]
-        blocks = [t[j:j + BLOCK] for t in texts for j in range(0, len(t), BLOCK)]
-        if len(blocks) < 8 or not (check.label == c).any():
-            return QualityModel((b"", b""), np.zeros(4))
+        blocks = sorted(map(bytes, found.block[found.label == c]))
+        if len(blocks) < 8:
+            return unsure
         try:
             dictionaries.append(zstandard.train_dictionary(dictionary_bytes, blocks, level=_LEVEL).as_bytes())
         except zstandard.ZstdError:  # too little text to train on: the text itself serves as dictionary
             dictionaries.append(b"".join(blocks)[-dictionary_bytes:])
     pair = (dictionaries[0], dictionaries[1])
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = SizeScorer(pair)
+        for batch in batches:
+            yield pd.DataFrame(scorer.features(list(batch.text)), columns=_FEATURES).assign(label=batch.label.to_numpy())
+
+    schema = ", ".join(f"{name} double" for name in _FEATURES) + ", label int"
+    check = rows.where(~builds).mapInPandas(measure, schema).toPandas().sort_values(["label", *_FEATURES])
+    if check.label.nunique() < 2:
+        return unsure
     target = check.label.to_numpy(float)
-    features = SizeScorer(pair).features(list(check.text))
-    return QualityModel(pair, fit_logistic(features, target, label_weight(labels, label, target), ridge=0.01))
+    return QualityModel(pair, fit_logistic(check[_FEATURES].to_numpy(), target, label_weight(labels, label, target), ridge=0.01))
+
+
+def _spread_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """Up to ``most`` blocks of each text, the same distance apart."""
+    for batch in batches:
+        cut = []
+        for label, text in zip(batch.label, batch.text):
+            data = text.encode("utf-8", "replace")
+            n = -(-len(data) // BLOCK)
+            cut += [(label, data[i * BLOCK:(i + 1) * BLOCK]) for i in sorted({k * n // most for k in range(most)}) if i < n]
+        yield pd.DataFrame(cut, columns=["label", "block"])
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
