@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from groupsort.sources.storage import stored
 
 _DOC = "_doc"
+_LINE = ["line", "line_too"]  # two hashes of a line, which together tell it from all others
 _SPACES = " \t\n\r\f\v"
 # Pieces end after a line break, or after the space that follows a word's full stop.
 _PIECE_END = r"[\n.!?](?:(?<=\n)|(?<=[\p{Ll}\d].)\s)"
@@ -51,8 +52,8 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     # The text is hashed before it is taken apart, once and not for each piece.
     named = docs.select(_document(key, text).alias(_DOC), text)
     return named.select(_DOC, F.posexplode(kept).alias("seq", "_l")).select(
-        _DOC, "seq", F.col("_l.no").alias("piece_no"), F.unhex(F.md5(F.col("_l.line"))).alias("line"),
-        _words("_l.line").alias("words"),
+        _DOC, "seq", F.col("_l.no").alias("piece_no"), F.xxhash64("_l.line").alias("line"),
+        F.xxhash64(F.lit(1), "_l.line").alias("line_too"), _words("_l.line").alias("words"),
     )
 
 
@@ -63,40 +64,52 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
 
 def _whole_copies(lines: DataFrame) -> DataFrame:
     """``(_doc)``: the documents whose text equals an earlier document's."""
-    heads = lines.where("seq = 0").select(_DOC, F.col(f"{_DOC}.hash").alias("_text"), "line").distinct()
-    firsts = heads.groupBy("_text", "line").agg(F.min(_DOC).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    return heads.join(firsts, ["_text", "line"]).where(F.col(_DOC) != F.col("_first")).select(_DOC)
+    heads = lines.where("seq = 0").select(_DOC, F.col(f"{_DOC}.hash").alias("_text"), *_LINE).distinct()
+    firsts = heads.groupBy("_text", *_LINE).agg(F.min(_DOC).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    return heads.join(firsts, ["_text", *_LINE]).where(F.col(_DOC) != F.col("_first")).select(_DOC)
 
 
 def _repeated_lines(lines: DataFrame, least_words: int) -> DataFrame:
     """The lines that a repeated run can hold, with their rank and place in a stretch of such lines.
 
+    ``part`` is a number that only the lines of one stretch share.
+
     A line that occurs once ends every repeated run, and a stretch between such
     lines with fewer than ``least_words`` words holds none.
     """
-    repeated = lines.groupBy("line").agg(F.count("*").alias("_n")).where("_n > 1").select("line")
+    repeated = lines.groupBy(*_LINE).agg(F.count("*").alias("_n")).where("_n > 1").select(*_LINE)
     # Stored, so that few repeated lines reach all others without a shuffle of these.
-    found = lines.join(stored(_numbered(repeated, "line"), "line-ranks"), "line").drop("line").dropDuplicates([_DOC, "seq"])
+    found = lines.join(stored(_numbered(repeated, *_LINE), "line-ranks"), _LINE).drop(*_LINE)
     by_doc = Window.partitionBy(_DOC).orderBy("seq")
-    stretch = found.withColumn("stretch", F.col("seq") - F.row_number().over(by_doc))
+    # Rows that are alike have their lines side by side here, and one of each stays.
+    stretch = found.withColumns({
+        "stretch": F.col("seq") - F.dense_rank().over(by_doc),
+        "_again": F.coalesce(F.lag("seq").over(by_doc) == F.col("seq"), F.lit(False)),
+    }).where("NOT _again").drop("_again").withColumn("_row", F.monotonically_increasing_id())
     whole = Window.partitionBy(_DOC, "stretch")
     in_order = whole.orderBy("seq")
     placed = stretch.withColumns({
         "end": F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         "all": F.sum("words").over(whole),
-    }).where(F.col("all") >= least_words)
+        "part": F.min("_row").over(whole),
+    }).where(F.col("all") >= least_words).drop("_row")
     return placed.withColumn("start", F.col("end") - F.col("words"))
 
 
 def _with_runs(placed: DataFrame, least_words: int) -> DataFrame:
-    """Add the number of lines of the shortest long enough run that starts, and that ends, at each line."""
-    ahead = Window.partitionBy(_DOC, "stretch").orderBy("start").rangeBetween(0, least_words - 1)
-    back = Window.partitionBy(_DOC, "stretch").orderBy("end").rangeBetween(1 - least_words, 0)
+    """Add the number of lines of the shortest long enough run that starts, and that ends, at each line.
+
+    ``most`` is the largest such number in the line's stretch.
+    """
+    whole = Window.partitionBy(_DOC, "stretch")
+    ahead = whole.orderBy("start").rangeBetween(0, least_words - 1)
+    back = whole.orderBy("end").rangeBetween(1 - least_words, 0)
     count = F.count("*")
     return placed.withColumns({
         "from_here": F.when(F.col("all") - F.col("start") >= least_words, count.over(ahead)),
         "to_here": F.when(F.col("end") >= least_words, count.over(back)),
-    })
+    }).withColumn("most", F.max(F.greatest("from_here", "to_here")).over(whole)).select(
+        _DOC, "part", "seq", "piece_no", "rank", "from_here", "to_here", "most")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,56 +123,60 @@ def repeated_runs(docs: DataFrame, least_words: int = 40, key: str = "doc_id", t
     every_line = stored(_lines(docs, key, text), "lines")
     # Copies of whole texts go as a whole; the suffix array is built over the others.
     copies = stored(_whole_copies(every_line), "whole-copies")
-    gone = every_line.join(copies, _DOC).dropDuplicates([_DOC, "seq"]).groupBy(_DOC).agg(
+    gone = every_line.join(copies, _DOC).groupBy(_DOC).agg(
         F.array(F.struct(F.min("piece_no").alias("first"), F.max("piece_no").alias("last"))).alias("runs"),
-        F.sum("words").alias("_words")).where(F.col("_words") >= least_words).drop("_words")
+        F.sum("words").alias("_words"), F.count_if(F.col("seq") == 0).alias("_rows"),
+    ).where(F.col("_words") >= least_words * F.col("_rows")).drop("_words", "_rows")
     lines = every_line.join(copies, _DOC, "left_anti")
     placed = stored(_with_runs(_repeated_lines(lines, least_words), least_words), "repeated-lines")
-    widest = placed.agg(F.max(F.greatest("from_here", "to_here"))).first()[0] or 1
+    widest = placed.agg(F.max("most")).first()[0] or 1
 
-    # ranks[j] orders the suffixes by their first 2**j lines.
-    ranked = placed.select(_DOC, "stretch", "seq", F.array("rank").alias("ranks"))
-    in_order = Window.partitionBy(_DOC, "stretch").orderBy("seq")
-    width = 1
+    # ranks[j] orders the suffixes by their first 2**j lines, in stretches with runs of so many.
+    ranked = placed.select("part", "seq", "most", F.array("rank").alias("ranks"))
+    in_order = Window.partitionBy("part").orderBy("seq")
+    width, ready = 1, []
     while 2 * width <= widest:
-        pairs = ranked.withColumns({
+        ready.append(ranked.where(F.col("most") < 2 * width))
+        pairs = ranked.where(F.col("most") >= 2 * width).withColumns({
             "_first": F.element_at("ranks", -1),
             "_second": F.coalesce(F.lead(F.element_at("ranks", -1), width).over(in_order), F.lit(-1)),
         })
         names = _numbered(pairs.select("_first", "_second").distinct(), "_first", "_second")
         ranked = stored(pairs.join(names, ["_first", "_second"]).select(
-            _DOC, "stretch", "seq", F.array_append("ranks", F.col("rank")).alias("ranks")), "suffix-ranks")
+            "part", "seq", "most", F.array_append("ranks", F.col("rank")).alias("ranks")), "suffix-ranks")
         width *= 2
+    ranked = reduce(DataFrame.unionByName, ready, ranked).drop("most")
 
-    starting = placed.where("from_here IS NOT NULL").select(_DOC, "seq", F.col("from_here").alias("n"))
+    starting = placed.where("from_here IS NOT NULL").select(_DOC, "part", "seq", F.col("from_here").alias("n"))
     ending = placed.where("to_here IS NOT NULL").select(
-        _DOC, (F.col("seq") - F.col("to_here") + 1).alias("seq"), F.col("to_here").alias("n"))
+        _DOC, "part", (F.col("seq") - F.col("to_here") + 1).alias("seq"), F.col("to_here").alias("n"))
     runs = starting.union(ending).distinct().withColumn("level", F.floor(F.log2("n")).cast("int"))
     # Two blocks of 2**level lines, from the run's start and up to its end, cover the run.
-    head = runs.join(ranked.select(_DOC, "seq", "ranks"), [_DOC, "seq"]).select(
-        _DOC, "seq", "n", "level", F.get("ranks", F.col("level")).alias("head"),
+    head = runs.join(ranked, ["part", "seq"]).select(
+        _DOC, "part", "seq", "n", "level", F.get("ranks", F.col("level")).alias("head"),
         (F.col("seq") + F.col("n") - F.pow(F.lit(2), "level").cast("long")).alias("_tail_seq"))
-    tail = ranked.select(_DOC, F.col("seq").alias("_tail_seq"), F.col("ranks").alias("_tail_ranks"))
-    named = stored(head.join(tail, [_DOC, "_tail_seq"]).select(
-        _DOC, "seq", "n", "head", F.get("_tail_ranks", F.col("level")).alias("tail")), "line-runs")
+    tail = ranked.select("part", F.col("seq").alias("_tail_seq"), F.col("ranks").alias("_tail_ranks"))
+    named = stored(head.join(tail, ["part", "_tail_seq"]).select(
+        _DOC, "part", "seq", "n", "head", F.get("_tail_ranks", F.col("level")).alias("tail")), "line-runs")
     interval = ["n", "head", "tail"]
     first = named.groupBy(*interval).agg(F.min(F.struct(_DOC, "seq")).alias("_first"), F.count("*").alias("_n"))
     # Stored, so that the join is planned by its size and can split the rows of a very common passage.
     copies = named.join(stored(first.where("_n > 1").drop("_n"), "first-runs"), interval).where(F.struct(_DOC, "seq") != F.col("_first"))
     beyond = F.when(F.col(f"_first.{_DOC}") == F.col(_DOC), F.col("_first.seq") + F.col("n"))
-    spans = copies.select(_DOC, F.greatest("seq", beyond).alias("lo"), (F.col("seq") + F.col("n") - 1).alias("hi"))
+    spans = copies.select("part", F.greatest("seq", beyond).alias("lo"), (F.col("seq") + F.col("n") - 1).alias("hi"))
     return _maximal(spans.where("lo <= hi"), placed).unionByName(gone)
 
 
 def _maximal(spans: DataFrame, placed: DataFrame) -> DataFrame:
     """Join overlapping and touching spans, and give them as numbers of the text's pieces."""
-    by_start = Window.partitionBy(_DOC).orderBy("lo", "hi")
+    by_start = Window.partitionBy("part").orderBy("lo", "hi")
     before = F.max("hi").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opened = spans.distinct().withColumn("_opens", F.coalesce((F.col("lo") > before + 1).cast("int"), F.lit(1)))
-    merged = opened.withColumn("_run", F.sum("_opens").over(by_start)).groupBy(_DOC, "_run").agg(
+    merged = opened.withColumn("_run", F.sum("_opens").over(by_start)).groupBy("part", "_run").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    number = lambda seq, name: placed.select(_DOC, F.col("seq").alias(seq), F.col("piece_no").alias(name))
-    lined = merged.join(number("lo", "first"), [_DOC, "lo"]).join(number("hi", "last"), [_DOC, "hi"])
+    firsts = placed.select(_DOC, "part", F.col("seq").alias("lo"), F.col("piece_no").alias("first"))
+    lasts = placed.select("part", F.col("seq").alias("hi"), F.col("piece_no").alias("last"))
+    lined = merged.join(firsts, ["part", "lo"]).join(lasts, ["part", "hi"])
     return lined.groupBy(_DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from groupsort.llm import line_dedup
 from groupsort.llm.line_dedup import drop_repeated_lines
 
 
@@ -68,5 +69,30 @@ def test_passages_that_start_or_end_inside_a_line(documents):
     }
 
 
+def test_ranks_long_suffixes_only_where_runs_hold_as_many_lines(documents, monkeypatch):
+    ranked = []
+
+    def stored(df, purpose, store=line_dedup.stored):
+        table = store(df, purpose)
+        if purpose == "suffix-ranks":
+            ranked.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    long_lines = "".join(f"{'some words ' * 10}{n}\n" for n in range(6))  # a run of 40 words holds 2 of them
+    short_lines = "".join(f"word {n}\n" for n in range(20))  # and 20 of these
+    rows = [(i, f"own {i}\n{lines}end {i}") for i, lines in enumerate([long_lines, short_lines] * 2)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got == {0: rows[0][1], 1: rows[1][1], 2: "own 2\nend 2", 3: "own 3\nend 3"}
+    assert ranked == [52, 40, 40, 40]
+
+
+def test_rows_that_are_alike_lose_the_same_passages(documents):
+    passage = "\n".join(f"line {n} of a passage" for n in range(12))
+    rows = [(1, f"one\n{passage}\nend of one")] * 2 + [(2, f"two\n{passage}\nend of two")] * 3
+    got = sorted((r.doc_id, r.text) for r in drop_repeated_lines(documents(rows)).collect())
+    assert got == rows[:2] + [(2, "two\nend of two")] * 3
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).count() == 0
