@@ -40,7 +40,7 @@ def _pieces(text: str) -> Column:
 
 def _words(line: str) -> Column:
     """The number of words in a trimmed line: its spaces tell, unless there are other gaps than single spaces."""
-    wide = reduce(Column.__or__, [F.contains(F.col(line), F.lit(gap)) for gap in ("  ", "\t", "\n", "\r", "\f", "\v")])
+    wide = reduce(Column.__or__, [F.contains(F.col(line), F.lit(gap)) for gap in ("  ", "\t", "\r", "\f", "\v")])
     spaces = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(" "), F.lit("")))
     return F.when(wide, F.regexp_count(line, F.lit(r"\S+"))).otherwise(spaces + 1)
 
@@ -64,7 +64,7 @@ def _numbered(distinct: DataFrame, *order: str) -> DataFrame:
 
 def _whole_copies(lines: DataFrame) -> DataFrame:
     """``(_doc)``: the documents whose text equals an earlier document's."""
-    heads = lines.where("seq = 0").select(_DOC, F.col(f"{_DOC}.hash").alias("_text"), *_LINE).distinct()
+    heads = stored(lines.where("seq = 0").select(_DOC, F.col(f"{_DOC}.hash").alias("_text"), *_LINE).distinct(), "first-lines")
     firsts = heads.groupBy("_text", *_LINE).agg(F.min(_DOC).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     return heads.join(firsts, ["_text", *_LINE]).where(F.col(_DOC) != F.col("_first")).select(_DOC)
 
@@ -78,8 +78,10 @@ def _repeated_lines(lines: DataFrame, least_words: int) -> DataFrame:
     lines with fewer than ``least_words`` words holds none.
     """
     repeated = lines.groupBy(*_LINE).agg(F.count("*").alias("_n")).where("_n > 1").select(*_LINE)
-    # Stored, so that few repeated lines reach all others without a shuffle of these.
-    found = lines.join(stored(_numbered(repeated, *_LINE), "line-ranks"), _LINE).drop(*_LINE)
+    # Stored before the sort, which reads its input twice, and after it, so that few
+    # repeated lines reach all others without a shuffle of these.
+    ranks = stored(_numbered(stored(repeated, "line-names"), *_LINE), "line-ranks")
+    found = lines.join(ranks, _LINE).drop(*_LINE)
     by_doc = Window.partitionBy(_DOC).orderBy("seq")
     # Rows that are alike have their lines side by side here, and one of each stays.
     stretch = found.withColumns({
