withdraw_landed_files: store landed rows by day once, before the daily merges

Symptom: withdraw_landed_files read the whole landing table once for each day that it merged.
Evidence: 42,844 landed rows of 334 days made 14,516,636 rows read; with 428,440 rows of 365 days it was 158,443,363.
Fix: by_day writes the rows once with a folder for each day, and each merge reads its own day's folder. A day with many rows is spread over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2607 -> 384 s, shuffle 0.32 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 38.24 -> 0.49 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 84 -> 168 MB; at 6 GB of input CPU 7408 -> 700 s, shuffle 1.76 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 228.79 -> 2.86 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1850 -> 388 s, shuffle 0.32 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 38.24 -> 0.49 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 84 -> 168 MB.

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from groupsort.sources.appended import append_rows, appended_rows, compact_rows
 from groupsort.sources.storage import scratch_folder
 
 _MICROS_PER_DAY = 86_400_000_000
+_DAY = "arrival_day"  # names the folders of landed rows that are stored by day
 
 RECORDS_SCHEMA = StructType().add("line_id", "long").add("key", "integer").add("value", "integer").add("day", "date")
 
@@ -73,14 +73,16 @@ def compact_table(spark: SparkSession, state_root: str) -> None:
 def by_day(landed: DataFrame) -> Iterator[DataFrame]:
     """The landed rows of each UTC day; rows without an arrival time come as one more part.
 
-    Each part is a range of ``received_at``, which the Parquet scan can skip by.
+    The rows are read once and stored with a folder for each day, so each part
+    reads only its own rows.  A day with many rows is written by several tasks.
     """
-    start = lambda day: F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * _MICROS_PER_DAY))
-    arrived = F.col("received_at")
-    for (day,) in landed.select(utc_day(arrived)).distinct().collect():
-        yield landed.where(
-            arrived.isNull() if day is None else (arrived >= start(day)) & (arrived < start(day + timedelta(days=1)))
-        )
+    spark = landed.sparkSession
+    path = scratch_folder(spark, "days")
+    dated = landed.withColumn(_DAY, utc_day("received_at"))
+    dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(path)
+    stored = spark.read.schema(dated.schema).parquet(path)
+    for (day,) in stored.select(_DAY).distinct().collect():
+        yield stored.where(F.col(_DAY).eqNullSafe(F.lit(day))).drop(_DAY)
 
 
 def upsert_all_days(spark: SparkSession, landed: DataFrame, state_root: str | None = None,

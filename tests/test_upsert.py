@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from groupsort.streaming.upsert import kept_table, merge_day, upsert_all_days
+from groupsort.streaming.upsert import by_day, kept_table, merge_day, upsert_all_days
 
 DAY1 = datetime.datetime(2026, 2, 1, 10, 0, 0)
 DAY2 = datetime.datetime(2026, 2, 2, 23, 30, 0)
@@ -63,3 +63,16 @@ def test_all_days_at_once(spark):
     undated = (9, "int", "4 4", None)
     got = sorted(tuple(r) for r in upsert_all_days(spark, _df(spark, [*rows, undated])).collect())
     assert got == [*EXPECTED, (4, "4", None)]
+
+
+def test_days_hold_every_row_and_leave_the_landed_files_alone(spark, scratch):
+    end = datetime.datetime(2026, 2, 1, 23, 59, 59, 999999)
+    rows = [(1, "int", "1 5", DAY1), (1, "int", "1 5", DAY1), (2, None, None, end), (3, "int", "", DAY2), (4, "int", "4", None)]
+    _df(spark, rows).write.parquet(f"{scratch}/landed")
+    landed = spark.read.parquet(f"{scratch}/landed")
+    days = list(by_day(landed))
+    assert sorted(sorted(map(tuple, day.collect())) for day in days) == [rows[:3], rows[3:4], rows[4:]]
+    assert all(day.schema == landed.schema for day in days)
+    # The merges don't scan the landed rows once more for each day.
+    assert not any(set(day.inputFiles()) & set(landed.inputFiles()) for day in days)
+    assert list(by_day(landed.limit(0))) == []
