upsert_sorted_values: tell the days by their folders, without reading rows

Symptom: upsert_sorted_values read all landed rows once more, only to list the days that it merges.
Evidence: That list took a scan over the files of all days and a shuffle; 86,585 rows were read for 14,805 landed integer lines.
Fix: by_day takes the days from the names of the folders that it just wrote, and each merge opens its own day's folder directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 216 s, shuffle 0.06 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 39.84 -> 0.16 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 73 -> 80 MB; at 6 GB of input CPU 4489 -> 283 s, shuffle 0.32 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 238.52 -> 0.86 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1468 -> 213 s, shuffle 0.06 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 39.84 -> 0.16 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 73 -> 80 MB.

@@ -76,13 +76,12 @@ def by_day(landed: DataFrame) -> Iterator[DataFrame]:
     The rows are read once and stored with a folder for each day, so each part
     reads only its own rows.  A day with many rows is written by several tasks.
     """
-    spark = landed.sparkSession
-    path = scratch_folder(spark, "days")
-    dated = landed.withColumn(_DAY, utc_day("received_at"))
-    dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(path)
-    stored = spark.read.schema(dated.schema).parquet(path)
-    for (day,) in stored.select(_DAY).distinct().collect():
-        yield stored.where(F.col(_DAY).eqNullSafe(F.lit(day))).drop(_DAY)
+    path = scratch_folder(landed.sparkSession, "days")
+    landed.withColumn(_DAY, utc_day("received_at")).hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(path)
+    stored = landed.sparkSession.read.schema(landed.schema)
+    # The folders' names tell the days; no row has to be read for that.
+    for folder in sorted({file.split("/")[-2] for file in stored.parquet(path).inputFiles()}):
+        yield stored.parquet(f"{path}/{folder}")
 
 
 def upsert_all_days(spark: SparkSession, landed: DataFrame, state_root: str | None = None,

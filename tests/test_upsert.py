@@ -73,6 +73,7 @@ def test_days_hold_every_row_and_leave_the_landed_files_alone(spark, scratch):
     days = list(by_day(landed))
     assert sorted(sorted(map(tuple, day.collect())) for day in days) == [rows[:3], rows[3:4], rows[4:]]
     assert all(day.schema == landed.schema for day in days)
-    # The merges don't scan the landed rows once more for each day.
-    assert not any(set(day.inputFiles()) & set(landed.inputFiles()) for day in days)
+    # A merge reads neither the landed files nor those of other days.
+    files = [file for day in days for file in day.inputFiles()]
+    assert len(files) == len(set(files)) and not set(files) & set(landed.inputFiles())
     assert list(by_day(landed.limit(0))) == []
