@@ -54,9 +54,9 @@ def merge_results(outputs: DataFrame) -> DataFrame:
     """
     counted = _values(outputs, "key").groupBy("key", F.col("value").alias("v")).agg(
         F.count("*").alias("n"), F.sum("first").alias("outputs"))
-    # One exchange clusters each key and orders the keys.
-    ordered = counted.withColumn("_order", utf16_sort_key("key")).repartitionByRange("_order")
-    grouped = ordered.groupBy("_order", "key").agg(
+    # One exchange clusters each key and orders the keys.  The sort key is computed again after it, not moved.
+    order = utf16_sort_key("key")
+    grouped = counted.repartitionByRange(order).groupBy(order.alias("_order"), "key").agg(
         F.sort_array(F.collect_list(F.struct("v", "n"))).alias("runs"), F.sum("outputs").alias("n_outputs"))
     return grouped.sortWithinPartitions("_order").select("key", join_runs("runs").alias("sorted_values"), "n_outputs")
 

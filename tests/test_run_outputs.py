@@ -1,8 +1,10 @@
 """Merging and comparing the outputs of runs, on made-up results."""
 
+import re
+
 import pytest
 
-from groupsort.plans.run_outputs import compare_results, merge_run_outputs
+from groupsort.plans.run_outputs import compare_results, merge_results, merge_run_outputs
 from groupsort.sources.text import write_key_value_text
 
 RUNS = {
@@ -48,3 +50,14 @@ def test_differences_and_their_reverse(spark):
     other = {"added": "removed", "removed": "added", "changed": "changed"}
     assert rows(compare_results(new, old)) == {k: (other[c], n, o) for k, (c, o, n) in expected.items()}
     assert rows(compare_results(old, old)) == rows(compare_results(old.limit(0), new.limit(0))) == {}
+
+
+def test_keys_move_once_and_come_in_order(spark, capsys):
+    keys = ["", "10", "9", "B", "a", "😀", "～"]  # by UTF-16 code units, the emoji comes before U+FF5E
+    rows = [(key, values) for key in reversed(keys) for values in ("3,3", "-1")]
+    merged = merge_results(spark.createDataFrame([*rows, ("no values", None), (None, "4")], "key string, sorted_values string"))
+    merged.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (\w+)partitioning", capsys.readouterr().out)
+    assert [(re.sub(r"#\w+", "", columns), by) for columns, by in moved] == [
+        ("key, value, count, sum", "hash"), ("key, v, n, outputs", "range")]
+    assert list(map(tuple, merged.collect())) == [(None, "4", 1), *((key, "-1,3,3", 2) for key in keys)]
